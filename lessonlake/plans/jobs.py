@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import lookups, pricing, reports
+from pyspark.sql import functions as F
+
+from ..operators import integrity, lookups, pricing, reports
 from ..sources.tables import School
 
 # Standard parameters: the export moment of the data, the report year, the
@@ -133,3 +135,64 @@ def pick_item_by_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_item_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.pick_item(_t(spark, data_dir))
+
+
+def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletion requests for every stored person: the blocked ones are reported, the rest cascade."""
+    return _t(spark, data_dir).person.select(F.col("id").alias("person_id"))
+
+
+def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_unique(_t(spark, data_dir))
+
+
+def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_not_null(_t(spark, data_dir))
+
+
+def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_t(spark, data_dir))
+
+
+def check_sibling_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_sibling_order(_t(spark, data_dir))
+
+
+def check_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_lengths(_t(spark, data_dir))
+
+
+def double_rented_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.double_rented_items(_t(spark, data_dir))
+
+
+def overlong_leases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.overlong_leases(_t(spark, data_dir))
+
+
+def over_limit_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.over_limit_students(_t(spark, data_dir))
+
+
+def crowded_individual_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.crowded_individual_lessons(_t(spark, data_dir))
+
+
+def session_capacity_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.session_capacity_violations(_t(spark, data_dir))
+
+
+def instructor_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.instructor_overlaps(_t(spark, data_dir))
+
+
+def student_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.student_overlaps(_t(spark, data_dir))
+
+
+def reversed_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.reversed_sessions(_t(spark, data_dir))
+
+
+def blocked_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.blocked_deletes(_t(spark, data_dir), _everyone(spark, data_dir))
