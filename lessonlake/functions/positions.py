@@ -48,3 +48,22 @@ def number_in_order(df: DataFrame, order_col: str, out: str = "pos", bucket_widt
         Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
     return (b.join(offs, "_bkt").withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_bkt", "_rn", "_off"))
+
+
+def prefix_sums(df: DataFrame, order_col: str, size_col: str, out: str = "offset",
+                bucket_width: int = 1 << 20) -> DataFrame:
+    """Add ``out``: the sum of ``size_col`` over all rows with a smaller ``order_col`` (unique integers).
+
+    Used to hand out consecutive id ranges in call order: a row of size n
+    owns ids ``base + offset .. base + offset + n - 1``. Sums run inside
+    ``order_col`` range buckets and are shifted by the running totals of the
+    buckets before, so no window spans the whole table.
+    """
+    b = df.withColumn("_bkt", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    w = Window.partitionBy("_bkt").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in", F.coalesce(F.sum(size_col).over(w), F.lit(0)))
+    totals = b.groupBy("_bkt").agg(F.sum(size_col).alias("_tot"))
+    offs = totals.withColumn("_boff", F.coalesce(F.sum("_tot").over(
+        Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_tot")
+    return (b.join(offs, "_bkt").withColumn(out, (F.col("_boff") + F.col("_in")).cast("long"))
+            .drop("_bkt", "_in", "_boff"))

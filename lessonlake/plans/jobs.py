@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import integrity, lookups, pricing, reports
+from ..operators import ingest, integrity, lookups, pricing, reports
+from ..sources import storage
 from ..sources.tables import School
 
 # Standard parameters: the export moment of the data, the report year, the
@@ -23,6 +24,7 @@ AS_OF = dt.datetime(2025, 6, 1, 0, 0, 0)
 REPORT_YEAR = 2024
 WORKLOAD_THRESHOLD = 8
 SINCE = dt.datetime(2025, 5, 1)
+HOUSEHOLD_MAX = 6
 
 
 def _t(spark: SparkSession, data_dir: str) -> School:
@@ -196,3 +198,67 @@ def reversed_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.blocked_deletes(_t(spark, data_dir), _everyone(spark, data_dir))
+
+
+def _write_result(spark: SparkSession, label: str, res) -> DataFrame:
+    """Store the new rows or table versions of a write job in a fresh run folder; return the outcome."""
+    run = storage.new_run_dir(spark, label)
+    for name, df in {**res.appended, **res.tables}.items():
+        df.write.mode("error").parquet(f"{run}/{name}")
+    return res.outcome
+
+
+def add_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_students", ingest.add_students(_t(spark, data_dir)))
+
+
+def add_instructors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_instructors", ingest.add_instructors(_t(spark, data_dir)))
+
+
+def add_instructor_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_instructor_instruments", ingest.add_instructor_instruments(_t(spark, data_dir)))
+
+
+def link_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "link_contacts", ingest.link_contacts(_t(spark, data_dir)))
+
+
+def add_default_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_default_prices", ingest.add_default_prices(_t(spark, data_dir)))
+
+
+def add_skill_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_skill_prices", ingest.add_skill_prices(_t(spark, data_dir)))
+
+
+def add_instrument_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_instrument_prices", ingest.add_instrument_prices(_t(spark, data_dir)))
+
+
+def add_rental_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_rental_prices", ingest.add_rental_prices(_t(spark, data_dir)))
+
+
+def add_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "add_stock", ingest.add_stock(_t(spark, data_dir)))
+
+
+def discover_siblings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "discover_siblings", ingest.discover_siblings(_t(spark, data_dir)))
+
+
+def household_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.household_sizes(_t(spark, data_dir), HOUSEHOLD_MAX)
+
+
+def book_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "book_group_lessons", ingest.book_group_lessons(_t(spark, data_dir)))
+
+
+def book_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "book_ensembles", ingest.book_ensembles(_t(spark, data_dir)))
+
+
+def return_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "return_instruments", ingest.return_instruments(_t(spark, data_dir)))
