@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import ingest, integrity, lookups, pricing, reports
+from ..operators import ingest, integrity, lookups, pricing, rentals, reports, scheduling
 from ..sources import storage
 from ..sources.tables import School
 
@@ -262,3 +262,31 @@ def book_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_result(spark, "return_instruments", ingest.return_instruments(_t(spark, data_dir)))
+
+
+def rent_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "rent_instruments", rentals.rent_instruments(_t(spark, data_dir)))
+
+
+def rental_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rental_stock(_t(spark, data_dir), AS_OF)
+
+
+def overdue_rentals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.overdue_rentals(_t(spark, data_dir), AS_OF)
+
+
+def rental_charges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rental_charges(_t(spark, data_dir), AS_OF)
+
+
+def book_individual_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "book_individual_lessons", scheduling.book_individual_lessons(_t(spark, data_dir)))
+
+
+def schedule_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "schedule_group_lessons", scheduling.schedule_group_lessons(_t(spark, data_dir)))
+
+
+def schedule_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "schedule_ensembles", scheduling.schedule_ensembles(_t(spark, data_dir)))
