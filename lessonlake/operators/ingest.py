@@ -375,3 +375,37 @@ def return_instruments(t: School) -> WriteResult:
     merged = (t.rentals.join(ret, "id", "left")
               .withColumn("return_time", F.coalesce("return_time", "_new")).drop("_new").select(*t.rentals.columns))
     return WriteResult(out, tables={"rentals": merged})
+
+
+# Commands that create rows, with the tables whose ids they need.
+ID_PLAN = {
+    "add_student": [("person", "id"), ("person", "student_id")],
+    "add_instructor": [("person", "id"), ("person", "instructor_id")],
+    "add_group_lesson": [("lesson_session", "id"), ("lesson_detail", "id")],
+    "add_ensemble": [("lesson_session", "id"), ("lesson_detail", "id")],
+    "book_individual_lesson": [("lesson_session", "id"), ("lesson_detail", "id")],
+    "rent_instrument": [("rentals", "id")],
+    "add_lesson_price": [("price_list", "id")],
+    "add_rental_price": [("price_list", "id")],
+}
+
+
+def planned_ids(t: School) -> DataFrame:
+    """(seq, table, column, id) for every command that creates rows, before any validation.
+
+    Ids of one table are consecutive in ``seq`` order above the stored
+    maximum, over all commands that add to that table, so they never
+    collide; a command adding a parent and a child row gets one rank in both.
+    """
+    from functools import reduce
+    r = requests(t).select("seq", "action")
+    parts = []
+    by_target: dict[tuple[str, str], list[str]] = {}
+    for action, targets in ID_PLAN.items():
+        for target in targets:
+            by_target.setdefault(target, []).append(action)
+    for (table, col), actions in by_target.items():
+        rows = r.where(F.col("action").isin(actions)).select("seq")
+        ids = assign_ids(rows, "seq", [(t.table(table), col, "id")])
+        parts.append(ids.select("seq", F.lit(table).alias("table"), F.lit(col).alias("column"), "id"))
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators import ingest, integrity, lookups, pricing, rentals, reports, scheduling
+from ..operators import analytics, billing, ingest, integrity, lookups, pricing, rentals, reports, requestlog, scheduling
 from ..sources import storage
+from ..streaming import commands
+from . import nightly, process_log, sql_surface, stored
 from ..sources.tables import School
 
 # Standard parameters: the export moment of the data, the report year, the
@@ -290,3 +292,169 @@ def schedule_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_result(spark, "schedule_ensembles", scheduling.schedule_ensembles(_t(spark, data_dir)))
+
+
+# Discount rate, invoice month and pay rates per course type used by the billing jobs.
+DISCOUNT_RATE = "0.1000"
+BILLING_MONTH = dt.date(2025, 5, 1)
+PAY_RATES = {"individual": "450.00", "group": "600.00", "ensemble": "750.00"}
+
+
+def sibling_discounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.sibling_discounts(_t(spark, data_dir), DISCOUNT_RATE)
+
+
+def student_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.student_invoices(_t(spark, data_dir), BILLING_MONTH, DISCOUNT_RATE)
+
+
+def instructor_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.instructor_payments(_t(spark, data_dir), BILLING_MONTH, PAY_RATES)
+
+
+def sibling_families_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.sibling_families(_t(spark, data_dir))
+
+
+def store_lesson_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "lesson_summary")
+    return stored.store_lesson_summary(_t(spark, data_dir), AS_OF, f"{run}/lesson_summary")
+
+
+def stored_lessons_for_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "lesson_summary")
+    stored.store_lesson_summary(_t(spark, data_dir), AS_OF, f"{run}/lesson_summary")
+    return stored.stored_lessons_for_year(spark, f"{run}/lesson_summary", REPORT_YEAR)
+
+
+def lesson_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "price_history")
+    return stored.write_price_history(_t(spark, data_dir), AS_OF, f"{run}/price_history")
+
+
+# The previous run of the incremental history covered sessions before this moment.
+HISTORY_PREVIOUS_RUN = dt.datetime(2025, 1, 1)
+
+
+def append_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two incremental runs: everything before the previous run's moment, then up to ``AS_OF``."""
+    run = storage.new_run_dir(spark, "price_history")
+    t = _t(spark, data_dir)
+    path = f"{run}/price_history"
+    stored.append_price_history(t, stored.earliest(), HISTORY_PREVIOUS_RUN, path)
+    return stored.append_price_history(t, stored.high_water_mark(spark, path), AS_OF, path)
+
+
+def store_ensemble_seats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "ensemble_seats")
+    return stored.store_ensemble_seats(_t(spark, data_dir), AS_OF, f"{run}/ensemble_seats")
+
+
+def audit_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "violations")
+    return stored.write_violations(_t(spark, data_dir), f"{run}/violations")
+
+
+def cascade_delete_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    ids = _everyone(spark, data_dir)
+    run = storage.new_run_dir(spark, "cascade_delete")
+    for name, df in integrity.tables_after_cascade(t, ids).items():
+        df.write.mode("error").parquet(f"{run}/{name}")
+    return integrity.cascade_delete(t, ids)
+
+
+def repair_siblings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "sibling")
+    integrity.repair_siblings(_t(spark, data_dir)).write.mode("error").parquet(f"{run}/sibling")
+    return spark.read.parquet(f"{run}/sibling")
+
+
+def validate_request_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "request_log")
+    return requestlog.split_request_log(_t(spark, data_dir), run)
+
+
+def process_request_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "process_request_log")
+    return process_log.process_request_log(_t(spark, data_dir), run)
+
+
+def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh, then a restarted refresh of the same night, which skips every finished step."""
+    run = storage.new_run_dir(spark, "nightly")
+    t = _t(spark, data_dir)
+    first = nightly.nightly_refresh(t, AS_OF, run)
+    second = nightly.nightly_refresh(t, AS_OF, run)
+    return first.unionByName(second)
+
+
+def school_sql_surface_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_surface.lessons_for_year_sql(_t(spark, data_dir), REPORT_YEAR, AS_OF)
+
+
+def _await(q) -> None:
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
+def stream_request_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the de-duplicating stream, then restart it on the same checkpoint (it writes nothing new)."""
+    run = storage.new_run_dir(spark, "stream_dedup")
+    for _ in range(2):
+        _await(commands.start_request_dedup(spark, data_dir, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.schema("seq long, received_at timestamp_ntz, action string").parquet(f"{run}/out")
+
+
+def stream_request_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "stream_counts")
+    for _ in range(2):
+        _await(commands.start_request_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint"))
+    return commands.read_changelog(spark, f"{run}/out", ["action", "hour"])
+
+
+def stream_session_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "stream_bookings")
+    for _ in range(2):
+        _await(commands.start_session_bookings(spark, data_dir, f"{run}/out", f"{run}/checkpoint"))
+    return commands.read_changelog(spark, f"{run}/out", ["session_id"])
+
+
+def stream_rental_admission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "stream_rentals")
+    t = _t(spark, data_dir)
+    _await(commands.start_rental_admission(t, data_dir, f"{run}/out", f"{run}/checkpoint"))
+    return commands.flush_rental_admission(t, f"{run}/out")
+
+
+def approx_active_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_active_students(_t(spark, data_dir))
+
+
+def approx_booking_lead_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_booking_lead_quantiles(_t(spark, data_dir))
+
+
+def forecast_ensemble_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.forecast_ensemble_demand(_t(spark, data_dir), AS_OF)
+
+
+def rental_return_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rental_return_risk(_t(spark, data_dir), AS_OF)
+
+
+def assign_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids for every row the command log would create, by table: above all stored ids, shared by parent and child."""
+    return ingest.planned_ids(_t(spark, data_dir))
+
+
+def supersede_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price list after applying the accepted price commands of the log bitemporally."""
+    t = _t(spark, data_dir)
+    new = [ingest.add_default_prices(t), ingest.add_skill_prices(t), ingest.add_instrument_prices(t),
+           ingest.add_rental_prices(t)]
+    changes = new[0].appended["price_list"]
+    for r in new[1:]:
+        changes = changes.unionByName(r.appended["price_list"])
+    return pricing.supersede_prices(t, changes)
