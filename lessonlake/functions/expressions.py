@@ -102,3 +102,9 @@ def english_month_abbrev(ts) -> Column:
 def key_text(*cols) -> Column:
     """Key columns as text, joined by '|' (numbers in decimal)."""
     return F.concat_ws("|", *[_col(c).cast("string") for c in cols])
+
+
+def hour_floor(ts) -> Column:
+    """A TIMESTAMP_NTZ truncated to the hour from its own fields (``date_trunc`` would go through a time zone)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

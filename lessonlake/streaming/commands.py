@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.expressions import hour_floor
 from ..operators.rentals import ADMISSION_COLUMNS, rent_instruments
 from ..sources.tables import SCHEMAS, School
 
@@ -29,9 +30,13 @@ def dedup_commands(commands: DataFrame, max_delay: str = "30 days") -> DataFrame
     """Each command once: re-deliveries repeat ``seq`` and ``received_at`` exactly.
 
     The watermark on arrival time lets the de-duplication state drop
-    commands older than ``max_delay`` behind the newest arrival.
+    commands older than ``max_delay`` behind the newest arrival. Spark keeps
+    event-time watermarks on zoned timestamps, so the arrival time is cast
+    for the watermark only; the output keeps the zone-free column.
     """
-    return commands.withWatermark("received_at", max_delay).dropDuplicates(["seq", "received_at"])
+    arrival = commands.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    return (arrival.withWatermark("_arrival", max_delay).dropDuplicates(["seq", "_arrival"])
+            .drop("_arrival"))
 
 
 def start_request_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -65,7 +70,7 @@ def start_request_counts(spark: SparkSession, source_dir: str, out_dir: str, che
     one row per (action, hour).
     """
     s = dedup_commands(read_stream(spark, source_dir, "request_log"))
-    counts = (s.groupBy("action", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"))
+    counts = (s.groupBy("action", hour_floor("received_at").alias("hour"))
               .agg(F.count(F.lit(1)).alias("commands")))
     return (counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(out_dir))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
