@@ -1,6 +1,6 @@
 """Approximate statistics and learned scores over the school's history.
 
-Sketches (HyperLogLog++ for distinct counts, the Greenwald-Khanna summary
+Sketches (HyperLogLog for distinct counts, the Greenwald-Khanna summary
 behind ``percentile_approx``) merge partial states across partitions, so
 they need one small shuffle of sketch states instead of all distinct values.
 The two models use Spark ML pipelines trained on the whole history.
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ..sources.tables import School
 from .common import dimension, ts_lit
 
-# Relative standard deviation of the distinct-count sketch: 0.5% keeps every
-# monthly estimate well inside a 2% error.
-DISTINCT_RSD = 0.005
+# Log2 of the HyperLogLog sketch size: 2^16 buckets give a relative standard
+# error of about 0.4%, so every monthly estimate stays well inside 2%.
+HLL_LG_K = 16
 # Rank accuracy of the quantile summary: 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,7 +26,8 @@ def approx_active_students(t: School) -> DataFrame:
     s = t.lesson_session.select(F.col("id").alias("session_id"), "start_time")
     b = t.student_booking.select("session_id", "student_id").join(s, "session_id", "inner")
     return (b.groupBy(F.trunc(F.to_date("start_time"), "month").alias("month"))
-            .agg(F.approx_count_distinct("student_id", DISTINCT_RSD).cast("double").alias("active_students"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("student_id", HLL_LG_K)).cast("double")
+                 .alias("active_students"))
             .orderBy("month"))
 
 

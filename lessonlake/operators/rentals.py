@@ -69,46 +69,41 @@ def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int =
              .select("student_id", F.coalesce("_open", F.lit(0)).alias("_open"),
                      F.coalesce(F.col("_limit") - F.coalesce("_open", F.lit(0)), F.lit(NO_LIMIT)).alias("q")))
     stock = free_items(t).where(F.col("brand_id").isNotNull()).groupBy(*POOL).agg(F.count(F.lit(1)).alias("c"))
-    q_state = cut_lineage(quota.select("student_id", "q"))
-    c_state = cut_lineage(stock)
+    base_q = cut_lineage(quota.select("student_id", "q"))
+    base_c = cut_lineage(stock)
+    empty = t.spark.createDataFrame([], "seq long, student_id long, instrument_id long, brand_id long")
+    accepted = empty
+    dropped = t.spark.createDataFrame([], "seq long")
     pending = cut_lineage(live.select("seq", "student_id", *POOL))
-    accepted_parts: list[DataFrame] = []
-    dropped_parts: list[DataFrame] = []
     rounds = 0
     while rounds < max_rounds:
-        p = (pending.join(q_state, "student_id", "left").join(c_state, POOL, "left")
-             .na.fill(0, ["c"]).na.fill(NO_LIMIT, ["q"]))
-        alive_cond = (F.col("q") > 0) & (F.col("c") > 0)
-        dropped_parts.append(cut_lineage(p.where(~alive_cond).select("seq")))
+        # Remaining quota and stock: the stored state less every acceptance so far.
+        used_s = accepted.groupBy("student_id").agg(F.count(F.lit(1)).alias("_u"))
+        used_p = accepted.groupBy(*POOL).agg(F.count(F.lit(1)).alias("_u"))
+        q_now = base_q.join(used_s, "student_id", "left").select(
+            "student_id", (F.col("q") - F.coalesce("_u", F.lit(0))).alias("q"))
+        c_now = base_c.join(used_p, POOL, "left").select(*POOL, (F.col("c") - F.coalesce("_u", F.lit(0))).alias("c"))
+        p = cut_lineage(pending.join(q_now, "student_id", "left").join(c_now, POOL, "left")
+                        .na.fill(0, ["c"]).na.fill(NO_LIMIT, ["q"])
+                        .withColumn("_alive", (F.col("q") > 0) & (F.col("c") > 0)))
+        dropped = dropped.unionByName(p.where(~F.col("_alive")).select("seq"))
         if not months_known:
             break
-        alive = cut_lineage(p.where(alive_cond))
+        alive = p.where("_alive")
         stats = alive.agg(F.count(F.lit(1)).alias("n"), F.max("q").alias("kq"), F.max("c").alias("kc")).first()
         if stats["n"] == 0:
             break
         kq, kc = min(int(stats["kq"]), stats["n"]), min(int(stats["kc"]), stats["n"])
         rs = _top_ranks(alive, ["student_id"], kq, "_rs")
         rp = _top_ranks(alive, POOL, kc, "_rp")
-        acc = (alive.join(rs, "seq").join(rp, "seq")
-               .where((F.col("_rs") <= F.col("q")) & (F.col("_rp") <= F.col("c")))
-               .select("seq", "student_id", *POOL))
-        acc = cut_lineage(acc)
-        accepted_parts.append(acc)
-        used_s = acc.groupBy("student_id").agg(F.count(F.lit(1)).alias("_u"))
-        used_p = acc.groupBy(*POOL).agg(F.count(F.lit(1)).alias("_u"))
-        q_state = cut_lineage(q_state.join(used_s, "student_id", "left")
-                              .select("student_id", (F.col("q") - F.coalesce("_u", F.lit(0))).alias("q")))
-        c_state = cut_lineage(c_state.join(used_p, POOL, "left")
-                              .select(*POOL, (F.col("c") - F.coalesce("_u", F.lit(0))).alias("c")))
-        pending = cut_lineage(alive.join(acc.select("seq"), "seq", "left_anti").select("seq", "student_id", *POOL))
+        acc = cut_lineage(alive.join(rs, "seq").join(rp, "seq")
+                          .where((F.col("_rs") <= F.col("q")) & (F.col("_rp") <= F.col("c")))
+                          .select("seq", "student_id", *POOL))
+        accepted = accepted.unionByName(acc)
+        pending = alive.join(acc.select("seq"), "seq", "left_anti").select("seq", "student_id", *POOL)
         rounds += 1
-    empty = t.spark.createDataFrame([], "seq long, student_id long, instrument_id long, brand_id long")
-    accepted = empty
-    for part in accepted_parts:
-        accepted = accepted.unionByName(part)
-    dropped = t.spark.createDataFrame([], "seq long")
-    for part in dropped_parts:
-        dropped = dropped.unionByName(part)
+    if not months_known:
+        pending = p.where("_alive").select("seq", "student_id", *POOL)
 
     # Reasons of refused requests: quota if the student's open rentals plus earlier acceptances reach the limit.
     d = dropped.join(r.select("seq", "student_id", "_limit"), "seq").join(quota.select("student_id", "_open"),

@@ -38,20 +38,20 @@ def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str, ma
                                            "slot_end timestamp_ntz")
     refused = t.spark.createDataFrame([], "seq long")
     for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
         busy_all = busy.unionByName(accepted.select("instructor_id", F.col("slot_start").alias("b_start"),
                                                     F.col("slot_end").alias("b_end")))
-        picks = cut_lineage(pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all))
-        refused = cut_lineage(refused.unionByName(picks.where(F.col("instructor_id").isNull()).select("seq")))
-        props = picks.where(F.col("instructor_id").isNotNull())
+        picks = pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all)
         w = (Window.partitionBy("instructor_id").orderBy("slot_start", "slot_end", "seq")
              .rowsBetween(Window.unboundedPreceding, -1))
         prev_end = F.max("slot_end").over(w)
-        props = props.withColumn("_first", prev_end.isNull() | (F.col("slot_start") >= prev_end))
-        acc = props.where("_first").select("seq", "instructor_id", "slot_start", "slot_end")
-        accepted = cut_lineage(accepted.unionByName(acc))
-        pending = cut_lineage(props.where(~F.col("_first")).select("seq", key, "slot_start", "slot_end"))
+        picks = cut_lineage(picks.withColumn("_first", F.col("instructor_id").isNotNull()
+                                             & (prev_end.isNull() | (F.col("slot_start") >= prev_end))))
+        refused = refused.unionByName(picks.where(F.col("instructor_id").isNull()).select("seq"))
+        accepted = accepted.unionByName(picks.where("_first").select("seq", "instructor_id", "slot_start", "slot_end"))
+        pending = picks.where(F.col("instructor_id").isNotNull() & ~F.col("_first")).select(
+            "seq", key, "slot_start", "slot_end")
+        if pending.isEmpty():
+            break
     out = (accepted.select("seq", "instructor_id", F.lit("accepted").alias("outcome"))
            .unionByName(refused.select("seq", F.lit(None).cast("long").alias("instructor_id"),
                                        F.lit("no_instructor").alias("outcome")))
@@ -79,8 +79,7 @@ def _schedule(t: School, action: str, kind: str, checks, pool: DataFrame, key: s
         pre = F.when(cond, F.lit(reason)) if pre is None else pre.when(cond, F.lit(reason))
     r = cut_lineage(r.withColumn("_pre", pre))
     valid = r.where(F.col("_pre").isNull())
-    assigned = assign_instructors(t, valid.withColumnRenamed("instrument_id", "_inst") if key == "_inst" else valid,
-                                  pool, key)
+    assigned = assign_instructors(t, valid, pool, key)
     r = r.join(assigned, "seq", "left")
     reason = F.coalesce("_pre", F.when(F.col("outcome") == "no_instructor", F.lit("no_instructor")))
     status = (F.when(F.col("outcome") == "accepted", "accepted").when(F.col("outcome") == "unresolved", "unresolved")

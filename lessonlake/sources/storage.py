@@ -35,9 +35,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result reliably so later rounds start from it.
 
-    Uses a reliable checkpoint in the shared folder: a lost executor cannot
-    take the intermediate result with it, and the plan of the next round
-    does not grow with every round before it.
+    The rows are written once as Parquet to a fresh folder below the shared
+    folder and read back: a lost executor cannot take the intermediate
+    result with it, the plan of the next round does not grow with every
+    round before it, and the read-back carries file statistics that let
+    adaptive execution size the joins of the next round. (A reliable
+    ``checkpoint()`` would compute the rows twice: once for the action and
+    once for the checkpoint write.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lessonlake/_rounds/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
