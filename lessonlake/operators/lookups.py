@@ -140,7 +140,11 @@ def pick_from_pool(reqs: DataFrame, pool: DataFrame, key_cols: list[str], member
 
     first = eligible(probe).groupBy("seq").agg(F.min_by(member, "_j").alias(out))
     rest = base.join(first, "seq", "left_anti")
-    full = rest.join(numbered.select(*key_cols, member), key_cols, "inner")
+    # Requests whose probes all failed meet every position of their pool; joining on (key, position)
+    # spreads even a single-key pool over all partitions.
+    full = (rest.join(sizes, key_cols, "inner")
+            .withColumn("_pos", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+            .join(numbered.drop("_n"), key_cols + ["_pos"], "inner").drop("_pos", "_n"))
     second = eligible(full).groupBy("seq").agg(
         F.min_by(member, stable_rank_key(seed, "seq", member)).alias(out))
     picks = first.unionByName(second)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import ingest, rentals, scheduling
+from ..operators.common import requests
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
 
@@ -48,6 +49,10 @@ def process_request_log(t: School, out_dir: str) -> DataFrame:
         current = current.replace(**frames)
     for name in sorted(touched):
         current.table(name).write.mode("error").parquet(f"{out_dir}/{name}")
-    result = reduce(lambda a, b: a.unionByName(b), outcomes)
+    decided = reduce(lambda a, b: a.unionByName(b), outcomes)
+    # Commands no job takes (a lesson price naming an instrument but no skill, an unknown action).
+    rest = (requests(t).select("seq", "action").join(decided.select("seq"), "seq", "left_anti")
+            .select("seq", "action", F.lit("rejected").alias("status"), F.lit("unsupported").alias("reason")))
+    result = decided.unionByName(rest)
     result.write.mode("error").parquet(f"{out_dir}/outcomes")
     return t.spark.read.parquet(f"{out_dir}/outcomes")
