@@ -60,7 +60,7 @@ def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int =
     cfg = settings_row(t).select(F.col("max_rentables_per_student").alias("_limit"),
                                  F.col("lease_duration_months").alias("_months"))
     r = cut_lineage(r.crossJoin(F.broadcast(cfg)))
-    months_known = r.where(F.col("_months").isNotNull()).limit(1).count() > 0
+    months_known = cfg.first()["_months"] is not None
 
     live = r.where(F.col("student_id").isNotNull())
     open_s = (t.rentals.where(F.col("return_time").isNull()).groupBy("student_id")
@@ -135,6 +135,7 @@ def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int =
         "student_id", "instrument_id", "brand_id", F.when(accepted_flag, F.col("item_id")).alias("item_id"),
         F.when(accepted_flag, F.col("received_at")).alias("time_of_rent"),
         F.when(accepted_flag, add_months_keep_time(F.col("received_at"), F.col("_months"))).alias("lease_end_time"))
+    out = cut_lineage(out)
     new = assign_ids(out.where(F.col("status") == "accepted").select("seq", "student_id", "item_id", "time_of_rent",
                                                                      "lease_end_time"),
                      "seq", [(t.rentals, "id", "id")])
