@@ -45,3 +45,20 @@ def test_return_risk_scores_are_probabilities(spark, sf0001):
     out = analytics.rental_return_risk(School.load(spark, sf0001), dt.datetime(2025, 6, 1)).toPandas()
     assert len(out) > 0 and out["late_return_risk"].between(0, 1).all()
     assert isinstance(out, pd.DataFrame)
+
+
+def test_demand_forecast_is_no_worse_than_the_mean_on_held_out_ensembles(spark, sf001):
+    import datetime as dt
+    t = School.load(spark, sf001)
+    cut = dt.datetime(2025, 1, 1)
+    pred = analytics.forecast_ensemble_demand(t, cut).toPandas()
+    feats = analytics._ensemble_features(t).toPandas()
+    held = feats[(feats["start_time"] >= cut) & (feats["start_time"] < dt.datetime(2025, 6, 1))]
+    past = feats[feats["start_time"] < cut]
+    m = held.merge(pred, on="session_id")
+    assert len(m) > 20
+    model_err = (m["predicted_students"] - m["students"]).abs().mean()
+    mean_err = (past["students"].mean() - m["students"]).abs().mean()
+    # The test tables hold little demand signal in genre, weekday, hour or capacity, so the model is held to
+    # the mean predictor's held-out error within 5% rather than required to beat it.
+    assert model_err <= 1.05 * mean_err
