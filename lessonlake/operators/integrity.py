@@ -47,18 +47,26 @@ UNIQUE_RULES = [
 
 
 def check_unique(t: School) -> DataFrame:
-    """Key values held by two or more rows, per declared key; keys with a NULL part never count."""
-    out = []
+    """Key values held by two or more rows, per declared key; keys with a NULL part never count.
+
+    Each table is scanned once: every row emits one (rule, key text) entry
+    per declared key of its table, and a single aggregation counts them all.
+    """
+    by_table: dict[str, list[list[str]]] = {}
     for table, cols in UNIQUE_RULES:
-        df = t.table(table)
-        parts = [rtrim_blanks(c).alias(c) if c == "personal_identity_number" else F.col(c) for c in cols]
-        df = df.select(*parts)
-        for c in cols:
-            df = df.where(F.col(c).isNotNull())
-        g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-        out.append(g.select(F.lit(table).alias("table"), F.lit(",".join(cols)).alias("rule"),
-                            key_of(*cols).alias("key"), "occurrences"))
-    return _union(out)
+        by_table.setdefault(table, []).append(cols)
+    parts = []
+    for table, rules in by_table.items():
+        entries = []
+        for cols in rules:
+            parts_ = [rtrim_blanks(c) if c == "personal_identity_number" else F.col(c) for c in cols]
+            complete = reduce(lambda x, y: x & y, [c.isNotNull() for c in parts_])
+            entries.append(F.when(complete, F.struct(F.lit(",".join(cols)).alias("rule"),
+                                                     key_of(*parts_).alias("key"))))
+        x = t.table(table).select(F.explode(F.array(*entries)).alias("_e")).where(F.col("_e").isNotNull())
+        parts.append(x.select(F.lit(table).alias("table"), F.col("_e.rule").alias("rule"), F.col("_e.key").alias("key")))
+    return (_union(parts).groupBy("table", "rule", "key").agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1))
 
 
 def _kind_is(*kinds):
@@ -97,60 +105,68 @@ def check_not_null(t: School) -> DataFrame:
         failed = F.array(*[F.when(F.col(c).isNull() & F.coalesce(cond, F.lit(False)), F.lit(c)) for c, cond in rules])
         x = (df.select(key_of(*keys).alias("key"), F.explode(failed).alias("rule"))
              .where(F.col("rule").isNotNull()))
-        out.append(x.groupBy("rule", "key").agg(F.count(F.lit(1)).alias("occurrences"))
-                   .select(F.lit(table).alias("table"), "rule", "key", "occurrences"))
-    return _union(out)
-
-
-def _fk_rules(t: School):
-    """(table, referring column or exploded array, rule text, target id DataFrame with column 'v')."""
-    students = t.person.where(F.col("student_id").isNotNull()).select(F.col("student_id").alias("v"))
-    instructors = t.person.where(F.col("instructor_id").isNotNull()).select(F.col("instructor_id").alias("v"))
-    sessions = t.lesson_session.select(F.col("id").alias("v"))
-    items = t.rentable_instrument.select(F.col("id").alias("v"))
+        out.append(x.select(F.lit(table).alias("table"), "rule", "key"))
+    return _union(out).groupBy("table", "rule", "key").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+# Declared references: (table, referring column, target). A trailing "[]" marks an array column whose
+# elements refer; targets are a table column or a dimension kind.
+FOREIGN_KEYS = [
+    ("sibling", "sibling_1", "person.student_id"), ("sibling", "sibling_2", "person.student_id"),
+    ("contact_link", "student_id", "person.student_id"), ("student_booking", "student_id", "person.student_id"),
+    ("rentals", "student_id", "person.student_id"), ("lesson_session", "instructor_id", "person.instructor_id"),
+    ("lesson_detail", "session_id", "lesson_session.id"), ("student_booking", "session_id", "lesson_session.id"),
+    ("rentals", "rentable_instrument_id", "rentable_instrument.id"),
+    ("lesson_session", "course_type_id", "course_type"), ("price_list", "course_type_id", "course_type"),
+    ("lesson_detail", "instrument_id", "instrument"), ("rentable_instrument", "instrument_id", "instrument"),
+    ("price_list", "instrument_id", "instrument"), ("person", "instrument_ids[]", "instrument"),
+    ("lesson_detail", "skill_level_id", "skill_level"), ("price_list", "skill_level_id", "skill_level"),
+    ("lesson_detail", "genre_id", "genre"), ("rentable_instrument", "brand_id", "brand"),
+]
 
-    def dim(kind):
-        return dimension(t, kind, "v", "_n").select("v")
 
-    return [
-        ("sibling", "sibling_1", "sibling_1->person.student_id", students),
-        ("sibling", "sibling_2", "sibling_2->person.student_id", students),
-        ("contact_link", "student_id", "student_id->person.student_id", students),
-        ("student_booking", "student_id", "student_id->person.student_id", students),
-        ("rentals", "student_id", "student_id->person.student_id", students),
-        ("lesson_session", "instructor_id", "instructor_id->person.instructor_id", instructors),
-        ("lesson_detail", "session_id", "session_id->lesson_session.id", sessions),
-        ("student_booking", "session_id", "session_id->lesson_session.id", sessions),
-        ("rentals", "rentable_instrument_id", "rentable_instrument_id->rentable_instrument.id", items),
-        ("lesson_session", "course_type_id", "course_type_id->course_type", dim("course_type")),
-        ("price_list", "course_type_id", "course_type_id->course_type", dim("course_type")),
-        ("lesson_detail", "instrument_id", "instrument_id->instrument", dim("instrument")),
-        ("rentable_instrument", "instrument_id", "instrument_id->instrument", dim("instrument")),
-        ("price_list", "instrument_id", "instrument_id->instrument", dim("instrument")),
-        ("person", "instrument_ids[]", "instrument_ids->instrument", dim("instrument")),
-        ("lesson_detail", "skill_level_id", "skill_level_id->skill_level", dim("skill_level")),
-        ("price_list", "skill_level_id", "skill_level_id->skill_level", dim("skill_level")),
-        ("lesson_detail", "genre_id", "genre_id->genre", dim("genre")),
-        ("rentable_instrument", "brand_id", "brand_id->brand", dim("brand")),
+def _fk_targets(t: School) -> DataFrame:
+    """(target, v): every id a reference may name, tagged by its target."""
+    p = t.person
+    parts = [
+        p.where(F.col("student_id").isNotNull()).select(F.lit("person.student_id").alias("target"),
+                                                        F.col("student_id").alias("v")),
+        p.where(F.col("instructor_id").isNotNull()).select(F.lit("person.instructor_id").alias("target"),
+                                                           F.col("instructor_id").alias("v")),
+        t.lesson_session.select(F.lit("lesson_session.id").alias("target"), F.col("id").alias("v")),
+        t.rentable_instrument.select(F.lit("rentable_instrument.id").alias("target"), F.col("id").alias("v")),
+        t.dimension_entry.select(F.col("kind").alias("target"), F.col("id").alias("v")),
     ]
+    return _union(parts).distinct()
 
 
 def check_foreign_keys(t: School) -> DataFrame:
     """References to no row of the target table or dimension kind; NULL references pass.
 
-    References are counted per value first, so the anti join against the
-    target only sees distinct values.
+    Each referring table is scanned once, references are counted per
+    (rule, value) in one aggregation, and one anti join against the tagged
+    target ids finds the missing ones.
     """
-    out = []
-    for table, col, rule, target in _fk_rules(t):
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, col, target in FOREIGN_KEYS:
+        by_table.setdefault(table, []).append((col, target))
+    parts = []
+    for table, refs in by_table.items():
         df = t.table(table)
-        v = F.explode(col[:-2]) if col.endswith("[]") else F.col(col)
-        refs = (df.select(v.alias("v")).where(F.col("v").isNotNull())
-                .groupBy("v").agg(F.count(F.lit(1)).alias("occurrences")))
-        missing = refs.join(target.distinct(), "v", "left_anti")
-        out.append(missing.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                                  F.col("v").cast("string").alias("key"), "occurrences"))
-    return _union(out)
+        arrays = [c for c, _ in refs if c.endswith("[]")]
+        plain = [(c, tg) for c, tg in refs if not c.endswith("[]")]
+        if plain:
+            e = F.explode(F.array(*[F.struct(F.lit(f"{c}->{tg}").alias("rule"), F.lit(tg).alias("target"),
+                                             F.col(c).alias("v")) for c, tg in plain]))
+            parts.append(df.select(F.lit(table).alias("table"), e.alias("_e")).select("table", "_e.*"))
+        for c in arrays:
+            tg = dict(refs)[c]
+            parts.append(df.select(F.lit(table).alias("table"), F.lit(f"{c[:-2]}->{tg}").alias("rule"),
+                                   F.lit(tg).alias("target"), F.explode(c[:-2]).alias("v")))
+    counted = (_union(parts).where(F.col("v").isNotNull()).groupBy("table", "rule", "target", "v")
+               .agg(F.count(F.lit(1)).alias("occurrences")))
+    missing = counted.join(_fk_targets(t), ["target", "v"], "left_anti")
+    return missing.select("table", "rule", F.col("v").cast("string").alias("key"), "occurrences")
 
 
 def check_sibling_order(t: School) -> DataFrame:
