@@ -324,7 +324,7 @@ def household_sizes(t: School, max_size: int) -> DataFrame:
                     (F.col("students") > max_size).alias("oversized"))
 
 
-def _book_existing(t: School, action: str, session_finder) -> WriteResult:
+def _book_existing(t: School, action: str, session_finder, enforce_capacity: bool = False) -> WriteResult:
     r = requests(t, action)
     r = resolve_student_by_pin(t.replace(person=t.person.where(F.col("student_id").isNotNull())), r)
     found = session_finder(t).select("seq", "session_id")
@@ -334,24 +334,41 @@ def _book_existing(t: School, action: str, session_finder) -> WriteResult:
           .join(stored, ["student_id", "session_id"], "left_anti"))
     win = ok.groupBy("student_id", "session_id").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("_w"))
     r = r.join(win, "seq", "left")
-    status, reason = status_reason([(F.col("student_id").isNull(), "unknown_student"),
-                                    (F.col("session_id").isNull(), "unknown_session"),
-                                    (F.col("_w").isNull(), "duplicate")])
+    checks = [(F.col("student_id").isNull(), "unknown_student"), (F.col("session_id").isNull(), "unknown_session"),
+              (F.col("_w").isNull(), "duplicate")]
+    if enforce_capacity:
+        # Seats left per session: the largest capacity of its detail rows less its distinct booked students.
+        from pyspark.sql import Window
+        cap = t.lesson_detail.groupBy("session_id").agg(F.max("max_nr_of_students").alias("_max"))
+        held = stored.groupBy("session_id").agg(F.count(F.lit(1)).alias("_held"))
+        rank = F.row_number().over(Window.partitionBy("session_id").orderBy("seq"))
+        seats = (r.where(F.col("_w")).select("seq", "session_id").withColumn("_rank", rank)
+                 .join(cap, "session_id", "left").join(held, "session_id", "left")
+                 .select("seq", (F.col("_max").isNotNull()
+                                 & (F.coalesce("_held", F.lit(0)) + F.col("_rank") > F.col("_max"))).alias("_full")))
+        r = r.join(seats, "seq", "left")
+        checks.append((F.coalesce("_full", F.lit(False)), "full"))
+    status, reason = status_reason(checks)
     out = r.select("seq", status.alias("status"), reason.alias("reason"), "student_id", "session_id")
-    new = r.where(F.col("_w")).select("student_id", "session_id", F.col("received_at").alias("booked_at"))
+    new = r.where(status == "accepted").select("student_id", "session_id", F.col("received_at").alias("booked_at"))
     return WriteResult(out, appended={"student_booking": new})
 
 
-def book_group_lessons(t: School) -> WriteResult:
-    """Book students onto existing group lessons found by instrument, skill and exact start."""
+def book_group_lessons(t: School, enforce_capacity: bool = False) -> WriteResult:
+    """Book students onto existing group lessons found by instrument, skill and exact start.
+
+    Capacity is not checked by default, as at the front desk; with
+    ``enforce_capacity=True`` bookings beyond the seats left are refused as
+    ``full``, earlier commands first.
+    """
     from .lookups import find_group_session
-    return _book_existing(t, "book_group_lesson", find_group_session)
+    return _book_existing(t, "book_group_lesson", find_group_session, enforce_capacity)
 
 
-def book_ensembles(t: School) -> WriteResult:
-    """Book students onto existing ensembles found by genre and exact start."""
+def book_ensembles(t: School, enforce_capacity: bool = False) -> WriteResult:
+    """Book students onto existing ensembles found by genre and exact start (capacity optional, as above)."""
     from .lookups import find_ensemble_session
-    return _book_existing(t, "book_ensemble", find_ensemble_session)
+    return _book_existing(t, "book_ensemble", find_ensemble_session, enforce_capacity)
 
 
 def return_instruments(t: School) -> WriteResult:

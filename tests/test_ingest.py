@@ -143,3 +143,36 @@ def test_sibling_families_equal_union_find(spark, sf001):
         groups.setdefault(find(x), []).append(x)
     want = {x: (min(g), len(g)) for g in groups.values() for x in g}
     assert got == want
+
+
+def test_capacity_is_enforced_on_request(spark):
+    # Invented school: one ensemble with two seats, one seat already taken, three booking commands.
+    import datetime as dt
+    from lessonlake.sources.tables import SCHEMAS
+
+    def frame(name, rows):
+        cols = [f.name for f in SCHEMAS[name].fields]
+        return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], SCHEMAS[name])
+
+    start = dt.datetime(2025, 7, 1, 18)
+    t = School(
+        spark,
+        dimension_entry=frame("dimension_entry", [{"id": 3, "kind": "course_type", "name": "ensemble"},
+                                                  {"id": 201, "kind": "genre", "name": "classical"}]),
+        lesson_session=frame("lesson_session", [{"id": 1, "course_type_id": 3, "instructor_id": 9,
+                                                 "start_time": start, "end_time": start + dt.timedelta(hours=1)}]),
+        lesson_detail=frame("lesson_detail", [{"id": 1, "session_id": 1, "kind": "ensemble", "genre_id": 201,
+                                               "min_nr_of_students": 1, "max_nr_of_students": 2}]),
+        student_booking=frame("student_booking", [{"student_id": 100, "session_id": 1}]),
+        person=frame("person", [{"id": i, "personal_identity_number": f"20000101-000{i}", "first_name": "A",
+                                 "last_name": f"B{i}", "student_id": 100 + i} for i in range(4)]),
+        request_log=frame("request_log", [{"seq": 10 + i, "received_at": dt.datetime(2025, 6, 2, 9, i),
+                                           "action": "book_ensemble", "pin": f"20000101-000{i}",
+                                           "genre": "classical", "start_time": "2025-07-01 18:00"}
+                                          for i in (1, 2, 3)]))
+    free = {r.seq: r.status for r in ingest.book_ensembles(t).outcome.collect()}
+    assert free == {11: "accepted", 12: "accepted", 13: "accepted"}
+    capped = ingest.book_ensembles(t, enforce_capacity=True)
+    got = {r.seq: (r.status, r.reason) for r in capped.outcome.collect()}
+    assert got == {11: ("accepted", None), 12: ("rejected", "full"), 13: ("rejected", "full")}
+    assert [(r.student_id, r.session_id) for r in capped.appended["student_booking"].collect()] == [(101, 1)]
