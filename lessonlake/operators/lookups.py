@@ -15,7 +15,7 @@ from ..functions.expressions import parse_time_text, rtrim_blanks, stable_rank_k
 from ..functions.intervals import overlapping_any
 from ..functions.positions import number_within_groups
 from ..sources.tables import School
-from .common import dimension, requests, resolve_names_with, settings_row
+from .common import dimension, requests, resolve_names_with, settings_row, ts_lit
 
 SEED = 1351
 PROBES = 8
@@ -103,15 +103,37 @@ def all_instructors(t: School) -> DataFrame:
     return t.person.where(F.col("instructor_id").isNotNull()).select("instructor_id").distinct()
 
 
-def busy_intervals(t: School) -> DataFrame:
-    """Stored sessions as (instructor_id, b_start, b_end)."""
-    return (t.lesson_session.where(F.col("instructor_id").isNotNull())
-            .select("instructor_id", F.col("start_time").alias("b_start"), F.col("end_time").alias("b_end")))
+def busy_intervals(t: School, slots: DataFrame | None = None) -> DataFrame:
+    """Stored sessions as (instructor_id, b_start, b_end), optionally only those that can meet ``slots``.
+
+    With ``slots`` (slot_start, slot_end), the earliest start and latest end
+    of the requested slots bound the sessions read: a session can overlap a
+    slot only if one of its ends lies after the earliest slot start and one
+    lies before the latest slot end. Both tests are plain column
+    comparisons, so they reach the Parquet scan.
+    """
+    s = t.lesson_session.where(F.col("instructor_id").isNotNull())
+    if slots is not None:
+        lo, hi = slots.agg(F.min(F.least("slot_start", "slot_end")), F.max(F.greatest("slot_start", "slot_end"))).first()
+        if lo is None:
+            s = s.where(F.lit(False))
+        else:
+            lo_l, hi_l = ts_lit(lo), ts_lit(hi)
+            s = s.where(((F.col("start_time") >= lo_l) | (F.col("end_time") >= lo_l))
+                        & ((F.col("start_time") <= hi_l) | (F.col("end_time") <= hi_l)))
+    return s.select("instructor_id", F.col("start_time").alias("b_start"), F.col("end_time").alias("b_end"))
+
+
+def numbered_pool(pool: DataFrame, key_cols: list[str], member: str) -> DataFrame:
+    """The pool's distinct members numbered 0..n-1 per key (``_pos``), with the pool size ``_n``."""
+    return number_within_groups(pool.select(*key_cols, member).distinct(), key_cols, [member],
+                                out="_pos", size_out="_n")
 
 
 def pick_from_pool(reqs: DataFrame, pool: DataFrame, key_cols: list[str], member: str, out: str,
                    busy: DataFrame | None = None, seed: int = SEED, probes: int = PROBES,
-                   slot_start: str = "slot_start", slot_end: str = "slot_end") -> DataFrame:
+                   slot_start: str = "slot_start", slot_end: str = "slot_end",
+                   numbered: DataFrame | None = None) -> DataFrame:
     """Pick one ``member`` of the request's pool (rows of ``pool`` with equal ``key_cols``) per request.
 
     With ``busy`` intervals (member, b_start, b_end), a member is eligible
@@ -122,9 +144,10 @@ def pick_from_pool(reqs: DataFrame, pool: DataFrame, key_cols: list[str], member
     whole pool. Adds ``out`` (NULL when no member is eligible); one row per
     request, keyed by ``seq``.
     """
-    numbered = number_within_groups(pool.select(*key_cols, member).distinct(), key_cols, [member],
-                                    out="_pos", size_out="_n")
-    sizes = numbered.select(*key_cols, "_n").distinct()
+    if numbered is None:
+        numbered = numbered_pool(pool, key_cols, member)
+    # One row per pool key: the keys are dimension ids (or a single constant), a bounded set.
+    sizes = F.broadcast(numbered.select(*key_cols, "_n").distinct())
     base = reqs.select("seq", *key_cols, *([slot_start, slot_end] if busy is not None else []))
     probe = (base.join(sizes, key_cols, "inner")
              .withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(probes - 1))))
@@ -171,7 +194,7 @@ def pick_free_instructor(t: School) -> DataFrame:
     ok = r.where(F.col("slot_start").isNotNull() & F.col("slot_end").isNotNull())
     pool = all_instructors(t).withColumn("_all", F.lit(0))
     out = pick_from_pool(ok.select("seq", "_all", "slot_start", "slot_end"), pool, ["_all"], "instructor_id",
-                         "instructor_id", busy=busy_intervals(t))
+                         "instructor_id", busy=busy_intervals(t, ok))
     return r.join(out.select("seq", "instructor_id"), "seq", "left").select(
         "seq", "slot_start", "slot_end", "instructor_id")
 
@@ -181,7 +204,7 @@ def pick_qualified_free_instructor(t: School) -> DataFrame:
     ok = r.where(F.col("instrument_id").isNotNull() & F.col("slot_start").isNotNull()
                  & F.col("slot_end").isNotNull())
     out = pick_from_pool(ok.select("seq", "instrument_id", "slot_start", "slot_end"), teachers(t),
-                         ["instrument_id"], "instructor_id", "instructor_id", busy=busy_intervals(t))
+                         ["instrument_id"], "instructor_id", "instructor_id", busy=busy_intervals(t, ok))
     return r.join(out.select("seq", "instructor_id"), "seq", "left").select(
         "seq", "instrument_id", "slot_start", "slot_end", "instructor_id")
 

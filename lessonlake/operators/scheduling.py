@@ -21,7 +21,8 @@ from ..sources.storage import cut_lineage
 from ..sources.tables import School
 from .common import dimension, requests, resolve_names_with
 from .ingest import WriteResult, assign_ids
-from .lookups import all_instructors, busy_intervals, pick_from_pool, resolve_student_by_pin, teachers
+from .lookups import (all_instructors, busy_intervals, numbered_pool, pick_from_pool, resolve_student_by_pin,
+                      teachers)
 
 SCHEDULE_COLUMNS = ["seq", "status", "reason", "session_id", "instructor_id", "start_time", "end_time"]
 
@@ -32,15 +33,17 @@ def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str, ma
     Returns (seq, instructor_id, outcome) with outcome ``accepted``,
     ``no_instructor`` or ``unresolved``.
     """
-    busy = busy_intervals(t)
     pending = cut_lineage(reqs.select("seq", key, "slot_start", "slot_end"))
+    busy = cut_lineage(busy_intervals(t, pending))
+    numbered = cut_lineage(numbered_pool(pool, [key], "instructor_id"))
     accepted = t.spark.createDataFrame([], "seq long, instructor_id long, slot_start timestamp_ntz, "
                                            "slot_end timestamp_ntz")
     refused = t.spark.createDataFrame([], "seq long")
     for _ in range(max_rounds):
         busy_all = busy.unionByName(accepted.select("instructor_id", F.col("slot_start").alias("b_start"),
                                                     F.col("slot_end").alias("b_end")))
-        picks = pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all)
+        picks = pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all,
+                               numbered=numbered)
         w = (Window.partitionBy("instructor_id").orderBy("slot_start", "slot_end", "seq")
              .rowsBetween(Window.unboundedPreceding, -1))
         prev_end = F.max("slot_end").over(w)
