@@ -205,3 +205,25 @@ def ensemble_seats_long(t: School, as_of) -> DataFrame:
     return (g.select(F.rpad(F.date_format("start_time", "EEEE"), 9, " ").alias("day_of_week"), "start_time",
                      "genre", "max_nr_of_students", "free_seats", label.alias("availability"))
             .orderBy("genre", "start_time", "max_nr_of_students"))
+
+
+def ensemble_fill_rates(t: School, as_of) -> DataFrame:
+    """How full the ensembles of each genre were per calendar month, for sessions started before ``as_of``.
+
+    ensembles counts the ensemble detail rows of the month's sessions, seats
+    sums their capacities, booked sums the distinct students booked on
+    each, and fill_rate is booked over seats (NULL without seats).
+    """
+    s = t.lesson_session.where(F.col("start_time") < ts_lit(as_of)).select(F.col("id").alias("session_id"),
+                                                                          "start_time")
+    d = t.lesson_detail.where(F.col("kind") == "ensemble").select("session_id", "genre_id", "max_nr_of_students")
+    g = dimension(t, "genre", "genre_id", "genre")
+    rows = s.join(d, "session_id").join(g, "genre_id")
+    b = (t.student_booking.select("session_id", "student_id").distinct()
+         .groupBy("session_id").agg(F.count(F.lit(1)).alias("_booked")))
+    rows = rows.join(b, "session_id", "left")
+    out = rows.groupBy("genre", F.trunc(F.to_date("start_time"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("ensembles"), F.coalesce(F.sum("max_nr_of_students"), F.lit(0)).cast("long")
+        .alias("seats"), F.coalesce(F.sum("_booked"), F.lit(0)).cast("long").alias("booked"))
+    return out.withColumn("fill_rate", F.when(F.col("seats") > 0, F.col("booked") / F.col("seats"))).orderBy(
+        "genre", "month")

@@ -458,3 +458,7 @@ def supersede_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in new[1:]:
         changes = changes.unionByName(r.appended["price_list"])
     return pricing.supersede_prices(t, changes)
+
+
+def ensemble_fill_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ensemble_fill_rates(_t(spark, data_dir), AS_OF)

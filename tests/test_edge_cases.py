@@ -210,3 +210,23 @@ def test_overlong_lease_from_leap_day(spark):
                 "lease_end_time": T(2025, 3, 1, 10)}]
     t = School(spark, rentals=frame(spark, "rentals", rentals))
     assert [r.rental_id for r in integrity.overlong_leases(t).collect()] == [2]
+
+
+def test_supersede_keeps_history_and_one_current_version(spark):
+    d = dt.date
+    old = [_price(1, 1, None, None, "100.00", d(2025, 1, 1), ts=T(2024, 12, 1))]
+    change = [_price(50, 1, None, None, "110.00", d(2025, 6, 1), ts=T(2025, 6, 1))]
+    t = School(spark, price_list=frame(spark, "price_list", old))
+    new = pricing.supersede_prices(t, frame(spark, "price_list", change))
+    rows = {r.id: r for r in new.collect()}
+    assert rows[1].transaction_end_time == T(2025, 6, 1)           # the old version is closed
+    current = [r for r in rows.values() if r.transaction_end_time is None]
+    assert sorted((r.valid_start_time, r.valid_end_time, r.price) for r in current) == [
+        (d(2025, 1, 1), d(2025, 6, 1), Decimal("100.00")), (d(2025, 6, 1), None, Decimal("110.00"))]
+    t2 = School(spark, price_list=new)
+    before = pricing.prices_as_known_at(t2, d(2025, 3, 1), T(2025, 7, 1)).first()
+    after = pricing.prices_as_known_at(t2, d(2025, 7, 1), T(2025, 7, 1)).first()
+    as_recorded = pricing.prices_as_known_at(t2, d(2025, 7, 1), T(2025, 3, 1)).first()
+    assert (before.price, after.price, as_recorded.price) == (Decimal("100.00"), Decimal("110.00"), Decimal("100.00"))
+    ids = [r.id for r in new.collect()]
+    assert len(ids) == len(set(ids))
