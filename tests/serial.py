@@ -1,4 +1,4 @@
-"""Plain-Python serial versions of the order-dependent jobs, used as brute-force references in tests."""
+"""Plain-Python serial versions of the order-dependent jobs, used as brute-force answers in tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Registration and catalogue jobs against serial references and their own laws."""
+"""Registration and catalogue jobs against serial rules and their own laws."""
 
 from __future__ import annotations
 
