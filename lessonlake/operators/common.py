@@ -94,3 +94,17 @@ def status_reason(checks: list[tuple[Column, str]], accepted: str = "accepted",
     reason = reason.otherwise(F.lit(None).cast("string"))
     status = F.when(reason.isNull(), F.lit(accepted)).otherwise(F.lit(rejected))
     return status, reason
+
+
+# Rows added while a whole command log is applied carry the seq of the command that created them, so a
+# command only sees rows made by commands before it. Stored rows have no such column (always visible).
+CREATED = "_created_seq"
+
+
+def tracks_creation(df: DataFrame) -> bool:
+    return CREATED in df.columns
+
+
+def visible_to(seq_col: str = "seq") -> Column:
+    """Join condition part: the looked-up row existed when the command ``seq_col`` was decided."""
+    return F.col(CREATED).isNull() | (F.col(CREATED) < F.col(seq_col))

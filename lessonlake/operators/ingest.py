@@ -19,7 +19,7 @@ from ..functions.expressions import parse_price_text, price_text_valid, rtrim_bl
 from ..functions.positions import number_in_order, prefix_sums
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
-from .common import requests, resolve_names_with, status_reason
+from .common import CREATED, requests, resolve_names_with, status_reason, tracks_creation, visible_to
 from .lookups import resolve_student_by_pin
 
 
@@ -84,7 +84,7 @@ def _register_people(t: School, action: str, role_col: str) -> WriteResult:
         (F.col(role_col) if role_col == "student_id" else F.lit(None).cast("long")).alias("student_id"),
         (F.col(role_col) if role_col == "instructor_id" else F.lit(None).cast("long")).alias("instructor_id"),
         (F.array().cast("array<bigint>") if role_col == "instructor_id" else F.lit(None).cast("array<bigint>"))
-        .alias("instrument_ids")))
+        .alias("instrument_ids"), F.col("seq").alias(CREATED)))
     return WriteResult(out, appended={"person": new_people})
 
 
@@ -103,6 +103,19 @@ def _name_role_counts(people: DataFrame, role_col: str) -> DataFrame:
         F.count(F.lit(1)).alias("_all"), F.count(role_col).alias("_with_role"), F.max(role_col).alias("_role"))
 
 
+def _with_name_counts(t: School, r: DataFrame, role_col: str) -> DataFrame:
+    """Add (_all, _with_role, _role) for the command's first and last name; only rows visible to the command."""
+    if not tracks_creation(t.person):
+        names = _name_role_counts(t.person.select("first_name", "last_name", role_col), role_col)
+        return r.join(names, ["first_name", "last_name"], "left")
+    p = t.person.select(F.col("first_name").alias("_f"), F.col("last_name").alias("_l"), role_col, CREATED)
+    c = (r.select("seq", "first_name", "last_name")
+         .join(p, (F.col("first_name") == F.col("_f")) & (F.col("last_name") == F.col("_l")))
+         .where(visible_to("seq")).groupBy("seq")
+         .agg(F.count(F.lit(1)).alias("_all"), F.count(role_col).alias("_with_role"), F.max(role_col).alias("_role")))
+    return r.join(c, "seq", "left")
+
+
 def add_instructor_instruments(t: School, max_rounds: int = 64) -> WriteResult:
     """Add taught instruments from request lists: every element or none per request.
 
@@ -113,8 +126,7 @@ def add_instructor_instruments(t: School, max_rounds: int = 64) -> WriteResult:
     number of instruments, not by the number of requests.
     """
     r = requests(t, "add_instructor_instruments").select("seq", "first_name", "last_name", "instruments")
-    names = _name_role_counts(t.person.select("first_name", "last_name", "instructor_id"), "instructor_id")
-    r = r.join(names, ["first_name", "last_name"], "left")
+    r = _with_name_counts(t, r, "instructor_id")
     inst = t.dimension_entry.where(F.col("kind") == "instrument").select(F.col("name").alias("_el"),
                                                                         F.col("id").alias("_iid"))
     el = r.select("seq", F.posexplode_outer("instruments").alias("_p", "_el"))
@@ -182,8 +194,7 @@ def link_contacts(t: School) -> WriteResult:
     """Link students to contact persons named in the commands, both found by first and last name."""
     r = requests(t, "link_contact").select("seq", "first_name", "last_name", "contact_first_name",
                                            "contact_last_name", "relation")
-    names = _name_role_counts(t.person.select("first_name", "last_name", "student_id"), "student_id")
-    r = r.join(names, ["first_name", "last_name"], "left")
+    r = _with_name_counts(t, r, "student_id")
     contacts = (t.contact_link.select(F.col("first_name").alias("contact_first_name"),
                                       F.col("last_name").alias("contact_last_name"), "contact_person_id").distinct()
                 .groupBy("contact_first_name", "contact_last_name")
@@ -210,7 +221,7 @@ def link_contacts(t: School) -> WriteResult:
     new = (out.where(F.col("status") == "accepted").join(details, "contact_person_id", "left")
            .select("contact_person_id", "student_id", "relation", F.col("_d.first_name").alias("first_name"),
                    F.col("_d.last_name").alias("last_name"), F.col("_d.phone").alias("phone"),
-                   F.col("_d.email").alias("email")))
+                   F.col("_d.email").alias("email"), F.col("seq").alias(CREATED)))
     return WriteResult(out, appended={"contact_link": new})
 
 
@@ -288,7 +299,7 @@ def add_stock(t: School) -> WriteResult:
     out = r.join(acc.select("seq", "new_item_ids"), "seq", "left").select(
         "seq", "status", "reason", "instrument_id", "brand_id", "items_added", "new_item_ids")
     items = out.where(F.col("status") == "accepted").select(F.explode("new_item_ids").alias("id"), "instrument_id",
-                                                            "brand_id")
+                                                            "brand_id", F.col("seq").alias(CREATED))
     return WriteResult(out, appended={"rentable_instrument": items})
 
 
@@ -350,7 +361,8 @@ def _book_existing(t: School, action: str, session_finder, enforce_capacity: boo
         checks.append((F.coalesce("_full", F.lit(False)), "full"))
     status, reason = status_reason(checks)
     out = r.select("seq", status.alias("status"), reason.alias("reason"), "student_id", "session_id")
-    new = r.where(status == "accepted").select("student_id", "session_id", F.col("received_at").alias("booked_at"))
+    new = r.where(status == "accepted").select("student_id", "session_id", F.col("received_at").alias("booked_at"),
+                                               F.col("seq").alias(CREATED))
     return WriteResult(out, appended={"student_booking": new})
 
 

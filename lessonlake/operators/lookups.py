@@ -15,7 +15,7 @@ from ..functions.expressions import parse_time_text, rtrim_blanks, stable_rank_k
 from ..functions.intervals import overlapping_any
 from ..functions.positions import number_within_groups
 from ..sources.tables import School
-from .common import dimension, requests, resolve_names_with, settings_row, ts_lit
+from .common import CREATED, dimension, requests, resolve_names_with, settings_row, tracks_creation, ts_lit, visible_to
 
 SEED = 1351
 PROBES = 8
@@ -42,6 +42,10 @@ def resolve_person_by_name(t: School, reqs: DataFrame, first: str, last: str, ro
     A name shared by two person rows in any role is ambiguous; a single
     match without the role is unknown.
     """
+    if tracks_creation(t.person):
+        people = t.person.select(F.col("first_name").alias("_k1"), F.col("last_name").alias("_k2"),
+                                 F.col(role_col).alias("_r"), CREATED)
+        return _resolve_visible(reqs, people, [F.col(first), F.col(last)], out_col)
     m = _name_matches(t.person.select("first_name", "last_name", role_col), role_col, out_col)
     m = m.withColumnRenamed("first_name", "_f").withColumnRenamed("last_name", "_l")
     j = reqs.join(m, (reqs[first] == m["_f"]) & (reqs[last] == m["_l"]), "left").drop("_f", "_l")
@@ -67,6 +71,10 @@ def resolve_student_by_pin(t: School, reqs: DataFrame, pin_col: str = "pin") ->
     requests); adaptive execution splits that skewed partition of the
     request side, since the person side has one row per number.
     """
+    if tracks_creation(t.person):
+        return _resolve_visible(reqs, t.person.select(rtrim_blanks("personal_identity_number").alias("_k1"),
+                                                      F.lit(0).alias("_k2"), F.col("student_id").alias("_r"), CREATED),
+                                [rtrim_blanks(pin_col), F.lit(0)], "student_id")
     m = (t.person.select(rtrim_blanks("personal_identity_number").alias("_pin"), "student_id")
          .groupBy("_pin").agg(F.count(F.lit(1)).alias("_matches"), F.max("student_id").alias("_role")))
     j = reqs.withColumn("_rpin", rtrim_blanks(pin_col))
@@ -74,6 +82,15 @@ def resolve_student_by_pin(t: School, reqs: DataFrame, pin_col: str = "pin") ->
     return _resolve_status(j, "student_id")
 
 
+def _resolve_visible(reqs: DataFrame, people: DataFrame, keys: list, out_col: str) -> DataFrame:
+    """Per-command resolution when people carry creation seqs: count only rows made before the command."""
+    r = reqs.withColumn("_q1", keys[0]).withColumn("_q2", keys[1])
+    cand = (r.select("seq", "_q1", "_q2").join(people, (F.col("_q1") == F.col("_k1")) & (F.col("_q2") == F.col("_k2")))
+            .where(visible_to("seq"))
+            .groupBy("seq").agg(F.count(F.lit(1)).alias("_matches"), F.max("_r").alias("_role")))
+    return _resolve_status(r.join(cand, "seq", "left").drop("_q1", "_q2"), out_col)
+
+
 def student_by_identity(t: School) -> DataFrame:
     r = requests(t).where(F.col("pin").isNotNull()).select("seq", "pin")
     return resolve_student_by_pin(t, r).select("seq", "student_id", "status")
@@ -209,10 +226,11 @@ def pick_qualified_free_instructor(t: School) -> DataFrame:
         "seq", "instrument_id", "slot_start", "slot_end", "instructor_id")
 
 
-def _course_type_sessions(t: School, name: str) -> DataFrame:
+def _course_type_sessions(t: School, name: str, keep_created: bool = False) -> DataFrame:
     ct = dimension(t, "course_type", "course_type_id", "_ct").where(F.col("_ct") == name).select("course_type_id")
+    extra = [CREATED] if keep_created and tracks_creation(t.lesson_session) else []
     return t.lesson_session.join(ct, "course_type_id", "left_semi").select(
-        F.col("id").alias("session_id"), "start_time")
+        F.col("id").alias("session_id"), "start_time", *extra)
 
 
 def ensemble_sessions_by_key(t: School) -> DataFrame:
@@ -230,9 +248,22 @@ def group_sessions_by_key(t: School) -> DataFrame:
             .agg(F.min("session_id").alias("session_id")))
 
 
+def _find_visible(t: School, r: DataFrame, kind: str, keys: list[str]) -> DataFrame:
+    """Session lookup when sessions carry creation seqs: only sessions made before the command qualify."""
+    s = _course_type_sessions(t, kind, keep_created=True)
+    d = t.lesson_detail.where(F.col("kind") == kind).select("session_id", *[k for k in keys if k != "start_time"])
+    q = s.join(d, "session_id")
+    hit = (r.select("seq", *keys).join(q, keys).where(visible_to("seq"))
+           .groupBy("seq").agg(F.min("session_id").alias("session_id")))
+    return r.join(hit, "seq", "left")
+
+
 def find_ensemble_session(t: School) -> DataFrame:
     r = requests(t, "book_ensemble").select("seq", "genre", F.col("start_time").alias("_t"))
     r = resolve_names_with(t, r, [("genre", "genre", "genre_id")]).withColumn("start_time", parse_time_text("_t"))
+    if tracks_creation(t.lesson_session):
+        return _find_visible(t, r, "ensemble", ["genre_id", "start_time"]).select(
+            "seq", "genre_id", "start_time", "session_id")
     return r.join(ensemble_sessions_by_key(t), ["genre_id", "start_time"], "left").select(
         "seq", "genre_id", "start_time", "session_id")
 
@@ -242,6 +273,9 @@ def find_group_session(t: School) -> DataFrame:
     r = resolve_names_with(t, r, [("instrument", "instrument", "instrument_id"),
                                   ("skill", "skill_level", "skill_level_id")])
     r = r.withColumn("start_time", parse_time_text("_t"))
+    if tracks_creation(t.lesson_session):
+        return _find_visible(t, r, "group", ["instrument_id", "skill_level_id", "start_time"]).select(
+            "seq", "instrument_id", "skill_level_id", "start_time", "session_id")
     return r.join(group_sessions_by_key(t), ["instrument_id", "skill_level_id", "start_time"], "left").select(
         "seq", "instrument_id", "skill_level_id", "start_time", "session_id")
 

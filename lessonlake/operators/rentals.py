@@ -20,7 +20,7 @@ from ..functions.expressions import add_months_keep_time
 from ..functions.positions import number_within_groups
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
-from .common import requests, resolve_names_with, settings_row, ts_lit
+from .common import CREATED, requests, resolve_names_with, settings_row, ts_lit
 from .ingest import WriteResult, assign_ids
 from .lookups import free_items, resolve_student_by_pin
 from .pricing import rental_price_on
@@ -140,7 +140,8 @@ def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int =
                                                                      "lease_end_time"),
                      "seq", [(t.rentals, "id", "id")])
     new = new.select("id", "student_id", F.col("item_id").alias("rentable_instrument_id"), "time_of_rent",
-                     F.lit(None).cast("timestamp_ntz").alias("return_time"), "lease_end_time")
+                     F.lit(None).cast("timestamp_ntz").alias("return_time"), "lease_end_time",
+                     F.col("seq").alias(CREATED))
     return WriteResult(out, appended={"rentals": new})
 
 

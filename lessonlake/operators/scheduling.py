@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import parse_time_text
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
-from .common import dimension, requests, resolve_names_with
+from .common import CREATED, dimension, requests, resolve_names_with
 from .ingest import WriteResult, assign_ids
 from .lookups import (all_instructors, busy_intervals, numbered_pool, pick_from_pool, resolve_student_by_pin,
                       teachers)
@@ -96,17 +96,20 @@ def _schedule(t: School, action: str, kind: str, checks, pool: DataFrame, key: s
                    F.col("slot_start").alias("start_time"), F.col("slot_end").alias("end_time"))
     acc = r.where(ok).crossJoin(F.broadcast(_course_type_id(t, kind)))
     sessions = acc.select(F.col("session_id").alias("id"), "course_type_id", "instructor_id",
-                          F.col("slot_start").alias("start_time"), F.col("slot_end").alias("end_time"))
+                          F.col("slot_start").alias("start_time"), F.col("slot_end").alias("end_time"),
+                          F.col("seq").alias(CREATED))
     detail = acc.select(
         F.col("detail_id").alias("id"), "session_id", F.lit(kind).alias("kind"),
         (F.col("instrument_id") if kind != "ensemble" else F.lit(None).cast("long")).alias("instrument_id"),
         (F.col("skill_level_id") if kind != "ensemble" else F.lit(None).cast("long")).alias("skill_level_id"),
         (F.col("genre_id") if kind == "ensemble" else F.lit(None).cast("long")).alias("genre_id"),
         (F.col("min_students") if kind != "individual" else F.lit(None).cast("int")).alias("min_nr_of_students"),
-        (F.col("max_students") if kind != "individual" else F.lit(None).cast("int")).alias("max_nr_of_students"))
+        (F.col("max_students") if kind != "individual" else F.lit(None).cast("int")).alias("max_nr_of_students"),
+        F.col("seq").alias(CREATED))
     appended = {"lesson_session": sessions, "lesson_detail": detail}
     if with_student:
-        appended["student_booking"] = acc.select("student_id", "session_id", F.col("received_at").alias("booked_at"))
+        appended["student_booking"] = acc.select("student_id", "session_id", F.col("received_at").alias("booked_at"),
+                                                 F.col("seq").alias(CREATED))
     return WriteResult(out, appended=appended)
 
 

@@ -18,7 +18,7 @@ from ..operators import analytics, billing, ingest, integrity, lookups, pricing,
 from ..sources import storage
 from ..streaming import commands
 from . import nightly, process_log, sql_surface, stored
-from ..sources.tables import School
+from ..sources.tables import SCHEMAS, School
 
 # Standard parameters: the export moment of the data, the report year, the
 # workload threshold and the report month.
@@ -206,7 +206,7 @@ def _write_result(spark: SparkSession, label: str, res) -> DataFrame:
     """Store the new rows or table versions of a write job in a fresh run folder; return the outcome."""
     run = storage.new_run_dir(spark, label)
     for name, df in {**res.appended, **res.tables}.items():
-        df.write.mode("error").parquet(f"{run}/{name}")
+        df.select(*SCHEMAS[name].names).write.mode("error").parquet(f"{run}/{name}")
     return res.outcome
 
 

@@ -3,7 +3,11 @@
 Actions are applied group by group, each group seeing the table versions
 written by the groups before it: registrations, instructor skills and
 contact links, prices, stock, new lessons, bookings, rentals, returns.
-Within a group the commands are decided in ``seq`` order. Every new table
+Within a group the commands are decided in ``seq`` order. Rows created by
+the batch carry the seq of the command that made them, and the lookups of
+people (by identity number or name) and of lessons (by genre or instrument,
+skill and start) see only rows made before the command looking, so a booking
+does not find a student registered by a later command. Every new table
 version is materialised before the next group reads it, and all versions
 and the outcomes are written below the output folder.
 """
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest, rentals, scheduling
 from ..operators.common import requests
 from ..sources.storage import cut_lineage
-from ..sources.tables import School
+from ..sources.tables import SCHEMAS, School
 
 STEPS = [
     ("add_student", ingest.add_students), ("add_instructor", ingest.add_instructors),
@@ -42,13 +46,13 @@ def process_request_log(t: School, out_dir: str) -> DataFrame:
         outcomes.append(cut_lineage(res.outcome.select("seq", F.lit(action).alias("action"), "status", "reason")))
         frames = {}
         for name, rows in res.appended.items():
-            frames[name] = cut_lineage(current.table(name).unionByName(rows.select(*current.table(name).columns)))
+            frames[name] = cut_lineage(current.table(name).unionByName(rows, allowMissingColumns=True))
         for name, table in res.tables.items():
             frames[name] = cut_lineage(table.select(*current.table(name).columns))
         touched |= set(frames)
         current = current.replace(**frames)
     for name in sorted(touched):
-        current.table(name).write.mode("error").parquet(f"{out_dir}/{name}")
+        current.table(name).select(*SCHEMAS[name].names).write.mode("error").parquet(f"{out_dir}/{name}")
     decided = reduce(lambda a, b: a.unionByName(b), outcomes)
     # Commands no job takes (a lesson price naming an instrument but no skill, an unknown action).
     rest = (requests(t).select("seq", "action").join(decided.select("seq"), "seq", "left_anti")
