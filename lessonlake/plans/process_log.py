@@ -37,25 +37,31 @@ STEPS = [
 
 
 def process_request_log(t: School, out_dir: str) -> DataFrame:
-    """Apply every command of the log; returns (seq, action, status, reason) and writes the new tables."""
+    """Apply every command of the log; returns (seq, action, status, reason) and writes the new tables.
+
+    New rows of each step are materialised on their own and unioned with the
+    table the step read, so no step rewrites a whole table; each changed
+    table is written once, at the end.
+    """
+    log = cut_lineage(requests(t))
+    current = t.replace(request_log=log)
     outcomes = []
-    current = t
     touched: set[str] = set()
     for action, job in STEPS:
         res = job(current)
         outcomes.append(cut_lineage(res.outcome.select("seq", F.lit(action).alias("action"), "status", "reason")))
         frames = {}
         for name, rows in res.appended.items():
-            frames[name] = cut_lineage(current.table(name).unionByName(rows, allowMissingColumns=True))
+            frames[name] = current.table(name).unionByName(cut_lineage(rows), allowMissingColumns=True)
         for name, table in res.tables.items():
-            frames[name] = cut_lineage(table.select(*current.table(name).columns))
+            frames[name] = table
         touched |= set(frames)
         current = current.replace(**frames)
     for name in sorted(touched):
         current.table(name).select(*SCHEMAS[name].names).write.mode("error").parquet(f"{out_dir}/{name}")
     decided = reduce(lambda a, b: a.unionByName(b), outcomes)
     # Commands no job takes (a lesson price naming an instrument but no skill, an unknown action).
-    rest = (requests(t).select("seq", "action").join(decided.select("seq"), "seq", "left_anti")
+    rest = (log.select("seq", "action").join(decided.select("seq"), "seq", "left_anti")
             .select("seq", "action", F.lit("rejected").alias("status"), F.lit("unsupported").alias("reason")))
     result = decided.unionByName(rest)
     result.write.mode("error").parquet(f"{out_dir}/outcomes")
