@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import parse_time_text, rtrim_blanks, stable_rank_key
-from ..functions.intervals import overlapping_any
+from ..functions.expressions import overlaps
+from ..functions.intervals import with_buckets
 from ..functions.positions import number_within_groups
 from ..sources.tables import School
 from .common import CREATED, dimension, requests, resolve_names_with, settings_row, tracks_creation, ts_lit, visible_to
 
 SEED = 1351
 PROBES = 8
+# Width of the time buckets that pair requested slots with busy sessions (sessions last 30-120 minutes).
+BUSY_BUCKET_HOURS = 4
 
 
 def _name_matches(people: DataFrame, role_col: str, out_col: str) -> DataFrame:
@@ -171,22 +174,34 @@ def pick_from_pool(reqs: DataFrame, pool: DataFrame, key_cols: list[str], member
              .withColumn("_pos", F.pmod(stable_rank_key(seed, "seq", "_j"), F.col("_n")))
              .join(numbered.drop("_n"), key_cols + ["_pos"], "inner"))
 
-    def eligible(cands: DataFrame) -> DataFrame:
-        if busy is None:
-            return cands
-        hit = overlapping_any(cands.select("seq", member, slot_start, slot_end), busy, [member],
-                              q_start=slot_start, q_end=slot_end).select("seq", member).distinct()
-        return cands.join(hit, ["seq", member], "left_anti")
+    def best_free(cands: DataFrame, rank: str) -> DataFrame:
+        """(seq, out): per request the eligible candidate with the smallest ``rank``.
 
-    first = eligible(probe).groupBy("seq").agg(F.min_by(member, "_j").alias(out))
+        Candidates and busy intervals meet on (member, time bucket) in one left
+        join with the exact overlap test; a candidate is free when no busy
+        interval matched in any of its buckets.
+        """
+        if busy is None:
+            return cands.groupBy("seq").agg(F.min_by(member, rank).alias(out))
+        c = with_buckets(cands.select("seq", member, rank, slot_start, slot_end), slot_start, slot_end,
+                         BUSY_BUCKET_HOURS, "_bucket")
+        b = with_buckets(busy.select(member, "b_start", "b_end").withColumn("_busy", F.lit(1)), "b_start", "b_end",
+                         BUSY_BUCKET_HOURS, "_bucket")
+        cond = ((c[member] == b[member]) & (c["_bucket"] == b["_bucket"])
+                & overlaps(c[slot_start], c[slot_end], b["b_start"], b["b_end"]))
+        hits = (c.join(b, cond, "left").groupBy(c["seq"], c[member], c[rank])
+                .agg(F.max(b["_busy"]).alias("_hit")))
+        return hits.where(F.col("_hit").isNull()).groupBy("seq").agg(F.min_by(member, rank).alias(out))
+
+    first = best_free(probe, "_j")
     rest = base.join(first, "seq", "left_anti")
     # Requests whose probes all failed meet every position of their pool; joining on (key, position)
     # spreads even a single-key pool over all partitions.
     full = (rest.join(sizes, key_cols, "inner")
             .withColumn("_pos", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-            .join(numbered.drop("_n"), key_cols + ["_pos"], "inner").drop("_pos", "_n"))
-    second = eligible(full).groupBy("seq").agg(
-        F.min_by(member, stable_rank_key(seed, "seq", member)).alias(out))
+            .join(numbered.drop("_n"), key_cols + ["_pos"], "inner").drop("_pos", "_n")
+            .withColumn("_rank", stable_rank_key(seed, "seq", member)))
+    second = best_free(full, "_rank")
     picks = first.unionByName(second)
     return reqs.join(picks, "seq", "left")
 
