@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from ..operators.common import requests
 from ..operators import analytics, billing, ingest, integrity, lookups, pricing, rentals, reports, requestlog, scheduling
 from ..sources import storage
 from ..streaming import commands
@@ -202,52 +203,68 @@ def blocked_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.blocked_deletes(_t(spark, data_dir), _everyone(spark, data_dir))
 
 
-def _write_result(spark: SparkSession, label: str, res) -> DataFrame:
-    """Store the new rows or table versions of a write job in a fresh run folder; return the outcome."""
+def _write_result(spark: SparkSession, label: str, res, t: School | None = None) -> DataFrame:
+    """Store a write job's new rows or table versions and its quarantine in a fresh run folder; return the outcome.
+
+    The quarantine holds the refused commands as received, with the outcome's status and reason.
+    """
     run = storage.new_run_dir(spark, label)
     for name, df in {**res.appended, **res.tables}.items():
         df.select(*SCHEMAS[name].names).write.mode("error").parquet(f"{run}/{name}")
+    if t is not None and "status" in res.outcome.columns:
+        refused = res.outcome.where(F.col("status") == "rejected").select("seq", "status", "reason")
+        (refused.join(requests(t), "seq", "inner").write.mode("error").parquet(f"{run}/quarantine"))
     return res.outcome
 
 
 def add_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_students", ingest.add_students(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_students", ingest.add_students(t), t)
 
 
 def add_instructors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_instructors", ingest.add_instructors(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_instructors", ingest.add_instructors(t), t)
 
 
 def add_instructor_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_instructor_instruments", ingest.add_instructor_instruments(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_instructor_instruments", ingest.add_instructor_instruments(t), t)
 
 
 def link_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "link_contacts", ingest.link_contacts(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "link_contacts", ingest.link_contacts(t), t)
 
 
 def add_default_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_default_prices", ingest.add_default_prices(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_default_prices", ingest.add_default_prices(t), t)
 
 
 def add_skill_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_skill_prices", ingest.add_skill_prices(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_skill_prices", ingest.add_skill_prices(t), t)
 
 
 def add_instrument_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_instrument_prices", ingest.add_instrument_prices(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_instrument_prices", ingest.add_instrument_prices(t), t)
 
 
 def add_rental_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_rental_prices", ingest.add_rental_prices(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_rental_prices", ingest.add_rental_prices(t), t)
 
 
 def add_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "add_stock", ingest.add_stock(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "add_stock", ingest.add_stock(t), t)
 
 
 def discover_siblings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "discover_siblings", ingest.discover_siblings(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "discover_siblings", ingest.discover_siblings(t), t)
 
 
 def household_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,19 +272,23 @@ def household_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "book_group_lessons", ingest.book_group_lessons(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "book_group_lessons", ingest.book_group_lessons(t), t)
 
 
 def book_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "book_ensembles", ingest.book_ensembles(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "book_ensembles", ingest.book_ensembles(t), t)
 
 
 def return_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "return_instruments", ingest.return_instruments(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "return_instruments", ingest.return_instruments(t), t)
 
 
 def rent_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "rent_instruments", rentals.rent_instruments(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "rent_instruments", rentals.rent_instruments(t), t)
 
 
 def rental_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,15 +304,18 @@ def rental_charges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_individual_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "book_individual_lessons", scheduling.book_individual_lessons(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "book_individual_lessons", scheduling.book_individual_lessons(t), t)
 
 
 def schedule_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "schedule_group_lessons", scheduling.schedule_group_lessons(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "schedule_group_lessons", scheduling.schedule_group_lessons(t), t)
 
 
 def schedule_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "schedule_ensembles", scheduling.schedule_ensembles(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return _write_result(spark, "schedule_ensembles", scheduling.schedule_ensembles(t), t)
 
 
 # Discount rate, invoice month and pay rates per course type used by the billing jobs.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.expressions import hour_floor
+from ..operators.ingest import assign_ids
 from ..operators.rentals import ADMISSION_COLUMNS, rent_instruments
 from ..sources.tables import SCHEMAS, School
 
@@ -155,6 +156,18 @@ def _decide(t: School, out_dir: str, max_delay_days: int, final: bool) -> None:
 
 
 def flush_rental_admission(t: School, out_dir: str) -> DataFrame:
-    """Decide every command still held back (the log has ended) and return all decisions."""
+    """Decide every command still held back (the log has ended), append the accepted rentals, return all decisions.
+
+    The new rentals go to ``<out_dir>/rentals`` with ids above every stored
+    rental id, in seq order; a repeated flush rewrites that folder from the
+    same decisions, so it appends nothing twice.
+    """
     _decide(t, out_dir, 0, final=True)
-    return t.spark.read.parquet(f"{out_dir}/decided").dropDuplicates(["seq"])
+    decided = t.spark.read.parquet(f"{out_dir}/decided").dropDuplicates(["seq"])
+    acc = decided.where(F.col("status") == "accepted")
+    new = assign_ids(acc.select("seq", "student_id", "item_id", "time_of_rent", "lease_end_time"), "seq",
+                     [(t.rentals, "id", "id")])
+    (new.select("id", "student_id", F.col("item_id").alias("rentable_instrument_id"), "time_of_rent",
+                F.lit(None).cast("timestamp_ntz").alias("return_time"), "lease_end_time")
+     .write.mode("overwrite").parquet(f"{out_dir}/rentals"))
+    return decided

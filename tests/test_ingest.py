@@ -176,3 +176,16 @@ def test_capacity_is_enforced_on_request(spark):
     got = {r.seq: (r.status, r.reason) for r in capped.outcome.collect()}
     assert got == {11: ("accepted", None), 12: ("rejected", "full"), 13: ("rejected", "full")}
     assert [(r.student_id, r.session_id) for r in capped.appended["student_booking"].collect()] == [(101, 1)]
+
+
+def test_returns_rerun_on_merged_table_refuses_all(spark, sf001):
+    t = School.load(spark, sf001)
+    first = ingest.return_instruments(t)
+    accepted = [r.seq for r in first.outcome.collect() if r.status == "accepted"]
+    assert accepted
+    again = {r.seq: r.reason for r in ingest.return_instruments(t.replace(rentals=first.tables["rentals"])).outcome.collect()}
+    assert all(again[s] == "already_returned" for s in accepted)
+    merged = {r.id: r.return_time for r in first.tables["rentals"].collect()}
+    stored = {r.id: r.return_time for r in t.rentals.collect()}
+    changed = {k for k in stored if stored[k] != merged[k]}
+    assert changed == {r.rental_id for r in first.outcome.collect() if r.status == "accepted"}
