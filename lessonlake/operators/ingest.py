@@ -77,8 +77,9 @@ def _register_people(t: School, action: str, role_col: str) -> WriteResult:
     r = r.withColumn("reason", reason).withColumn("status", F.when(reason.isNull(), "accepted").otherwise("rejected"))
     acc = assign_ids(r.where(F.col("status") == "accepted").select("seq"), "seq",
                      [(t.person, "id", "person_id"), (t.person, role_col, role_col)])
-    out = r.join(acc, "seq", "left").select("seq", "status", "reason", "person_id", role_col)
-    new_people = (r.join(acc, "seq", "inner").select(
+    r = cut_lineage(r.join(acc, "seq", "left"))
+    out = r.select("seq", "status", "reason", "person_id", role_col)
+    new_people = (r.where(F.col("person_id").isNotNull()).select(
         F.col("person_id").alias("id"), F.col("pin").alias("personal_identity_number"), "first_name", "last_name",
         "street", "zip", "city", "phone", "email",
         (F.col(role_col) if role_col == "student_id" else F.lit(None).cast("long")).alias("student_id"),
@@ -212,7 +213,7 @@ def link_contacts(t: School) -> WriteResult:
     ok = r.where(F.col("_pre").isNull()).join(stored, ["student_id", "contact_person_id"], "left_anti")
     win = ok.groupBy("student_id", "contact_person_id").agg(F.min("seq").alias("seq")).select(
         "seq", F.lit(True).alias("_win"))
-    r = r.join(win, "seq", "left")
+    r = cut_lineage(r.join(win, "seq", "left"))
     reason = F.coalesce(F.col("_pre"), F.when(F.col("_win").isNull(), F.lit("duplicate")))
     out = r.select("seq", F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
                    reason.alias("reason"), "student_id", "contact_person_id", "relation")
@@ -245,7 +246,7 @@ def _price_outcome(t: School, r: DataFrame, unknown: Column, kind: str) -> Write
     r = r.withColumn("status", status).withColumn("reason", reason)
     acc = assign_ids(r.where(F.col("status") == "accepted").select("seq"), "seq", [(t.price_list, "id", "price_id")])
     ok = F.col("status") == "accepted"
-    r = r.join(acc, "seq", "left").select(
+    r = cut_lineage(r.join(acc, "seq", "left")).select(
         "*", F.when(ok, parse_price_text("_price_text")).alias("price"),
         F.when(ok, F.to_date("received_at")).alias("valid_start_time"),
         F.when(ok, F.to_date("received_at").cast("timestamp_ntz")).alias("transaction_start_time"))
@@ -296,8 +297,8 @@ def add_stock(t: School) -> WriteResult:
     acc = acc.crossJoin(F.broadcast(base)).withColumn("_first", F.col("_base") + F.col("_off"))
     acc = acc.withColumn("new_item_ids", F.transform(F.array_repeat(F.lit(0), F.col("items_added")),
                                                      lambda _, i: F.col("_first") + i))
-    out = r.join(acc.select("seq", "new_item_ids"), "seq", "left").select(
-        "seq", "status", "reason", "instrument_id", "brand_id", "items_added", "new_item_ids")
+    out = cut_lineage(r.join(acc.select("seq", "new_item_ids"), "seq", "left").select(
+        "seq", "status", "reason", "instrument_id", "brand_id", "items_added", "new_item_ids"))
     items = out.where(F.col("status") == "accepted").select(F.explode("new_item_ids").alias("id"), "instrument_id",
                                                             "brand_id", F.col("seq").alias(CREATED))
     return WriteResult(out, appended={"rentable_instrument": items})
@@ -360,6 +361,8 @@ def _book_existing(t: School, action: str, session_finder, enforce_capacity: boo
         r = r.join(seats, "seq", "left")
         checks.append((F.coalesce("_full", F.lit(False)), "full"))
     status, reason = status_reason(checks)
+    r = cut_lineage(r.withColumn("_status", status).withColumn("_reason", reason))
+    status, reason = F.col("_status"), F.col("_reason")
     out = r.select("seq", status.alias("status"), reason.alias("reason"), "student_id", "session_id")
     new = r.where(status == "accepted").select("student_id", "session_id", F.col("received_at").alias("booked_at"),
                                                F.col("seq").alias(CREATED))
@@ -397,8 +400,8 @@ def return_instruments(t: School) -> WriteResult:
         (F.col("_stored").isNotNull() | (F.col("_acc").isNotNull() & (F.col("seq") > F.col("_acc"))),
          "already_returned"),
         (F.col("received_at") < F.col("time_of_rent"), "before_rent")])
-    out = r.select("seq", status.alias("status"), reason.alias("reason"), "rental_id",
-                   F.when(status == "accepted", F.col("received_at")).alias("return_time"))
+    out = cut_lineage(r.select("seq", status.alias("status"), reason.alias("reason"), "rental_id",
+                               F.when(status == "accepted", F.col("received_at")).alias("return_time")))
     ret = out.where(F.col("status") == "accepted").select(F.col("rental_id").alias("id"),
                                                           F.col("return_time").alias("_new"))
     merged = (t.rentals.join(ret, "id", "left")
