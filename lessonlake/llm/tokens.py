@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -17,7 +18,7 @@ MEMORY_WORDS = 600_000
 #: Words whose pieces are plain to see: runs of Latin letters, of digits, of punctuation, and single line breaks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 PLAIN = re.compile(rf"(?:[{LETTERS}]|[0-9]|[.,;:!?]|\n(?=[{LETTERS}0-9.,;:!?]))+")
-PIECES = re.compile(rf"[{LETTERS}]+|[0-9]+|[.,;:!?]+|\n")
+PIECES = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+| ?[.,;:!?]+|\n")
 
 
 def tokenizer_spec(path: str | None = None) -> str:
@@ -37,7 +38,7 @@ class _Codes(dict):
             self.blank = True
             return 0
         self.fresh.append(word)
-        self[word] = code = len(self)
+        code = self[word] = len(self)
         return code
 
 
@@ -59,47 +60,38 @@ class Encoder:
         self.shown = {c: shown[c] for c in range(128)} | {
             b: shown[c][i] for c in range(128, 256) for i, b in enumerate(chr(c).encode())}
         self.shown |= {b: self.cut(chr((b - 192) << 6))[0][0][0] for b in range(196, 202)}
-        self._reset()
-
-    def _reset(self) -> None:
-        self.codes, self.pieces, self.size = _Codes(), {}, 0
-        self.ids, self.starts, self.lengths = (np.zeros(1 << 16, np.int32) for _ in range(3))
+        self.codes, self.pieces = _Codes(), {}
+        self.ids, self.ends = array("i"), array("q", [0])
 
     def _forget(self) -> None:
         kept = _Codes()
         kept.update(islice(self.codes.items(), MEMORY_WORDS // 2))
         self.pieces = dict(islice(self.pieces.items(), MEMORY_WORDS // 2))
-        self.codes, self.size = kept, int(self.starts[len(kept)])
+        self.codes = kept
+        del self.ends[len(kept) + 1:]
+        del self.ids[self.ends[-1]:]
 
     def _learn(self) -> None:
-        first = len(self.codes) - len(self.codes.fresh)
-        lists = [self._word(w) for w in self.codes.fresh]
-        lengths = np.fromiter(map(len, lists), np.int32, len(lists))
-        flat = np.fromiter((i for ids in lists for i in ids), np.int32, int(lengths.sum()))
-        self.ids = _room(self.ids, self.size + len(flat))
-        self.starts, self.lengths = (_room(x, first + len(lists)) for x in (self.starts, self.lengths))
-        self.ids[self.size:self.size + len(flat)] = flat
-        self.lengths[first:first + len(lists)] = lengths
-        self.starts[first:first + len(lists)] = self.size + np.cumsum(lengths) - lengths
-        self.size += len(flat)
+        """Note the ids of the fresh words, each with the space before it."""
+        space, known, ids, ends = self.shown[32], self.pieces, self.ids, self.ends
+        for word in self.codes.fresh:
+            stem = word[:-1]
+            if word.isascii() and word.isalpha():
+                pieces = (space + word,)
+            elif word[-1] in ".," and stem.isascii() and stem.isalpha():
+                pieces = (space + stem, word[-1])
+            elif PLAIN.fullmatch(word):
+                pieces = [p.encode().decode("latin-1").translate(self.shown) for p in PIECES.findall(" " + word)]
+            else:
+                pieces = [p for p, _ in self.cut(" " + word)]
+            for piece in pieces:
+                own = known.get(piece)
+                if own is None:
+                    own = known[piece] = tuple([t.id for t in self.merge(piece)])
+                ids.extend(own)
+            ends.append(len(ids))
         self.codes.fresh = []
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of a word with the space before it."""
-        if PLAIN.fullmatch(word):
-            pieces = PIECES.findall(word)
-            pieces[0] = " " + pieces[0]
-            pieces = [p.encode().decode("latin-1").translate(self.shown) for p in pieces]
-        else:
-            pieces = [p for p, _ in self.cut(" " + word)]
-        ids: list[int] = []
-        for piece in pieces:
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.pieces[piece] = tuple([t.id for t in self.merge(piece)])
-            ids += known
-        return ids
-
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text as 32-bit integers; a null or empty text has none."""
         if not text:
@@ -115,20 +107,14 @@ class Encoder:
         if self.codes.fresh:
             self._learn()
         head = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, np.int32)
-        lengths = self.lengths[codes]
-        ends = np.cumsum(lengths, dtype=np.int64)
-        if not len(ends):
+        if not len(codes):
             return head
-        at = np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(ends[-1])
-        return np.concatenate([head, self.ids[at]])
-
-
-def _room(array: np.ndarray, size: int) -> np.ndarray:
-    if size <= len(array):
-        return array
-    grown = np.zeros(max(size, 2 * len(array)), array.dtype)
-    grown[:len(array)] = array
-    return grown
+        bounds = np.frombuffer(self.ends, np.int64)
+        starts = bounds[codes]
+        lengths = bounds[codes + 1] - starts
+        ends = np.cumsum(lengths)
+        at = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])
+        return np.concatenate([head, np.frombuffer(self.ids, np.int32)[at]])
 
 
 @lru_cache(maxsize=1)
