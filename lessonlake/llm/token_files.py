@@ -22,8 +22,8 @@ from lessonlake.llm.tokens import encoder, tokenizer_spec
 from lessonlake.sources.storage import cut_lineage
 
 MAGIC = b"TOKHUF01"
-STRIDE = 512
-BLOCK_IDS = 2_000_000
+STRIDE = 128
+BLOCK_IDS = 150_000
 LONGEST_CODE = 20
 
 
@@ -120,38 +120,37 @@ def _unpack(data: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view("<u4").astype(np.int32)
 
 
-def encode_documents(docs: DataFrame, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
-    """(doc_id, n, ids) with the compressed ids of each whole text and ``end_id`` after them, stored."""
+def encode_documents(docs: DataFrame, end_id: int = 2, tokenizer: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The compressed ids of each whole text with ``end_id`` after them (doc_id, n, ids), and the counts (id, n) of all ids."""
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(tokenizer))
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("ids", pa.binary()), ("id", pa.int64())])
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(spec.value).encode, np.array([end_id], np.int32)
-        for batch in slices(batches, "text", 4_000_000):
+        encode, end, counts = encoder(spec.value).encode, np.array([end_id], np.int32), np.zeros(0, np.int64)
+        for batch in slices(batches, "text", 1_000_000):
             found = [np.concatenate([encode(text), end]) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array(map(_pack, found), pa.binary())],
-                ["doc_id", "n", "ids"])
-
-    return cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                       .mapInArrow(tokens, "doc_id long, n long, ids binary"))
-
-
-def _code_table(tokens: DataFrame) -> np.ndarray:
-    """Code lengths from the counts of all ids of all documents; there are as many counts as the vocabulary has ids."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for data, n in zip(batch.column("ids").to_pylist(), batch.column("n").to_pylist(), strict=True):
-                own = np.bincount(_unpack(data, n), minlength=len(total))
-                own[:len(total)] += total
-                total = own
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
-
-    found = tokens.select("ids", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 0, np.int64)
-    counts[found["id"]] = found["n"]
-    return code_lengths(counts)
+            more = np.bincount(np.concatenate(found), minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array(map(_pack, found), pa.binary()),
+                pa.nulls(len(found), pa.int64())], schema=schema)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(counts[used]),
+                                          pa.nulls(len(used), pa.binary()), pa.array(used)], schema=schema)
+
+    stored = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                         .mapInArrow(tokens, "doc_id long, n long, ids binary, id long"))
+    return (stored.filter("id is null").select("doc_id", "n", "ids"),
+            stored.filter("id is not null").groupBy("id").agg(F.sum("n").alias("n")))
+
+
+def _code_table(counts: DataFrame) -> np.ndarray:
+    """Code lengths from the counts of all ids; there are as many counts as the vocabulary has ids."""
+    found = counts.toPandas()
+    table = np.zeros(int(found["id"].max()) + 1 if len(found) else 0, np.int64)
+    table[found["id"]] = found["n"]
+    return code_lengths(table)
 
 
 def write_token_files(docs: DataFrame, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
@@ -163,8 +162,8 @@ def write_token_files(docs: DataFrame, end_id: int = 2, tokenizer: str | None =
     files of its own, and only those of the finished one are listed.
     """
     folder = new_folder(docs.sparkSession, "tokens")
-    tokens = encode_documents(docs, end_id, tokenizer)
-    table = docs.sparkSession.sparkContext.broadcast(_code_table(tokens))
+    tokens, counts = encode_documents(docs, end_id, tokenizer)
+    table = docs.sparkSession.sparkContext.broadcast(_code_table(counts))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, path, first = table.value, f"{folder}/{uuid.uuid4().hex}.tok", None

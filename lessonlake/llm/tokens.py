@@ -13,7 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 BOUNDARY = re.compile(r" (?=\S)")
-#: Distinct words whose ids an encoder keeps; beyond it, the half learnt first stays, which holds the frequent ones.
+#: Distinct words whose ids an encoder keeps; beyond it, those learnt first stay, which are the frequent ones.
 MEMORY_WORDS = 600_000
 #: Words whose pieces are plain to see: runs of Latin letters, of digits, of punctuation, and single line breaks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -65,8 +65,8 @@ class Encoder:
 
     def _forget(self) -> None:
         kept = _Codes()
-        kept.update(islice(self.codes.items(), MEMORY_WORDS // 2))
-        self.pieces = dict(islice(self.pieces.items(), MEMORY_WORDS // 2))
+        kept.update(islice(self.codes.items(), MEMORY_WORDS * 3 // 4))
+        self.pieces = dict(islice(self.pieces.items(), MEMORY_WORDS * 3 // 4))
         self.codes = kept
         del self.ends[len(kept) + 1:]
         del self.ids[self.ends[-1]:]
