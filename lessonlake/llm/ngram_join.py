@@ -27,7 +27,7 @@ from lessonlake.sources.storage import cut_lineage
 
 #: N-grams are counted by the leading bits of their hashes, in a table of fixed size. It only orders the columns.
 COUNT_BITS = 20
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -37,10 +37,10 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
         for batch in slices(batches, "text", SLICE_BYTES):
             hashes = np.concatenate(shingle_sets(batch.column("text"), width))
             total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=1 << COUNT_BITS)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    return parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(1 << COUNT_BITS, np.int64)
+    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
+    return parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(1 << COUNT_BITS, np.float32)
 
 
 def _incidence(docs: DataFrame, width: int, percent: int) -> DataFrame:
