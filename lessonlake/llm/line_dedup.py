@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessonlake.llm.tables import narrow
 from lessonlake.sources.storage import cut_lineage
 
 LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
@@ -24,6 +25,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, LINE_ENDS)
 
 
+def _hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(" \n")))
+
+
+def _words(line: Column) -> Column:
+    """Words of a line, which single spaces part; the one that may end the line counts for its last word."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + F.when(line.endswith(" "), 0).otherwise(1)
+
+
 def _runs(same: Column, words: Column, least: int) -> Column:
     """Of ascending positions, the runs [from, to) of neighbours that have at least ``least`` words."""
     runs = "array<struct<from:int,to:int>>"
@@ -43,38 +53,51 @@ def _runs(same: Column, words: Column, least: int) -> Column:
     return F.aggregate(same, start, step, closed)
 
 
+def _fingerprints(docs: DataFrame, least_words: int, window: int) -> DataFrame:
+    """(doc_id, h, at, before, after): the chosen lines of each document with their neighbours' hashes.
+
+    A line is chosen if it is the smallest of any ``window`` neighbours, or so
+    long that a passage of fewer lines needs it to have ``least_words``.
+    """
+    line = Window.partitionBy("doc_id").orderBy("at")
+    rows = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "_l"))
+            .select("doc_id", "at", _hash(F.col("_l")).alias("h"), _words(F.col("_l")).alias("_w")))
+    key = F.shiftrightunsigned("h", 2) + F.when(F.col("_w") < SHORT_WORDS, F.lit(1 << 62)).otherwise(F.lit(0))
+    rows = rows.withColumn("_key", key)
+    rows = rows.withColumns({"_least": F.least("_key", *(F.lead("_key", k).over(line) for k in range(1, window))),
+                             "before": F.lag("h").over(line), "after": F.lead("h").over(line)})
+    chosen = F.greatest("_least", *(F.lag("_least", k).over(line) for k in range(1, window))) == F.col("_key")
+    return (rows.withColumn("_chosen", chosen | (F.col("_w") >= -(-least_words // (window - 1)))).filter("_chosen")
+            .withColumn("_alone", F.col("_w") >= least_words).select("doc_id", "h", "at", "before", "after", "_alone"))
+
+
 def repeated_runs(docs: DataFrame, least_words: int = 50, window: int = 4) -> DataFrame:
     """(doc_id, runs): the line ranges of each document that repeat earlier text and have ``least_words`` or more.
 
     Earlier means in a document with a smaller doc_id, or further up in the
     same one. Documents without such a run have no row.
     """
-    line = _lines(F.col("text"))
-    rows = (docs.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), line.alias("_l"))
-            .select("doc_id", F.transform("_l", lambda x: F.xxhash64(F.trim(F.regexp_replace(x, "\\n$", "")))).alias("h"),
-                    F.transform("_l", lambda x: F.length(x) - F.length(F.translate(F.rtrim(x), " ", ""))).alias("w")))
-    rows = cut_lineage(rows)
-
-    marked = F.transform(F.arrays_zip("h", "w"), lambda x, i: F.struct(
-        (x["w"] < SHORT_WORDS).alias("short"), x["h"].alias("h"), i.alias("at"), x["w"].alias("w")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("m") - window + 1, F.lit(1)))
-    minima = F.transform(starts, lambda i: F.array_min(F.slice("m", i, window)))
-    long_lines = F.filter("m", lambda x: x["w"] >= -(-least_words // (window - 1)))
-    prints = (rows.select("doc_id", marked.alias("m"))
-              .select("doc_id", F.explode(F.array_distinct(F.concat(minima, long_lines))).alias("p"))
-              .select("doc_id", "p.h", "p.at"))
-    own = cut_lineage(prints.groupBy("h", "doc_id").agg(F.min("at").alias("at"), F.max("at").alias("last")))
-
-    first = (own.groupBy("h").agg(F.min(F.struct("doc_id", "at")).alias("f"), F.count(F.lit(1)).alias("_n"))
-             .filter("_n > 1").select("h", F.col("f.doc_id").alias("source"), F.col("f.at").alias("source_at")))
-    across = (own.join(first, "h").filter("source < doc_id")
-              .select("doc_id", "source", (F.col("at") - F.col("source_at")).alias("shift")))
-    again = prints.join(own.filter("last > at").select("h", "doc_id"), ["h", "doc_id"])
-    before = F.lag("at").over(Window.partitionBy("doc_id", "h").orderBy("at"))
-    within = (again.distinct().withColumn("_b", before).filter("_b is not null")
-              .select("doc_id", F.col("doc_id").alias("source"), (F.col("at") - F.col("_b")).alias("shift")))
+    docs = docs.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    prints = cut_lineage(_fingerprints(docs, least_words, window))
+    place = F.struct("at", "before", "after", "_alone")
+    own = cut_lineage(prints.groupBy("h", "doc_id").agg(F.min(place).alias("p"), F.count(F.lit(1)).alias("_n")))
+    first = (own.groupBy("h").agg(F.min(F.struct("doc_id", "p")).alias("f"), F.count(F.lit(1)).alias("_docs"))
+             .filter("_docs > 1").select("h", F.col("f.doc_id").alias("source"), F.col("f.p").alias("q")))
+    # A line that stands alone in both texts is a passage only if it is long enough itself.
+    extends = "p._alone or p.before = q.before or p.after = q.after"
+    across = (own.join(first, "h").filter("source < doc_id").filter(extends)
+              .select("doc_id", "source", F.expr("p.at - q.at").alias("shift")))
+    earlier = F.lag("p").over(Window.partitionBy("doc_id", "h").orderBy("p.at"))
+    within = (prints.select("doc_id", "h", place.alias("p"))
+              .join(own.filter("_n > 1").select("h", "doc_id"), ["h", "doc_id"]).distinct()
+              .withColumn("q", earlier).filter("q is not null").filter(extends)
+              .select("doc_id", F.col("doc_id").alias("source"), F.expr("p.at - q.at").alias("shift")))
     matches = cut_lineage(across.unionByName(within).distinct())
 
+    involved = cut_lineage(matches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct())
+    rows = (docs.join(narrow(involved), "doc_id", "left_semi").select("doc_id", _lines(F.col("text")).alias("_l"))
+            .select("doc_id", F.transform("_l", _hash).alias("h"), F.transform("_l", _words).alias("w")))
+    rows = cut_lineage(rows)
     pairs = (matches.join(rows, "doc_id")
              .join(rows.select(F.col("doc_id").alias("source"), F.col("h").alias("sh")), "source"))
     low = F.greatest(F.col("shift"), F.lit(0))
@@ -94,8 +117,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50, window: int = 4)
     are exact copies under one doc_id fare alike. A column named removed_lines
     is replaced.
     """
-    runs = repeated_runs(docs, least_words, window).withColumnsRenamed({"doc_id": "_id", "runs": "_runs"})
-    joined = docs.drop("removed_lines").join(runs, F.col("doc_id") == F.col("_id"), "left")
+    runs = cut_lineage(repeated_runs(docs, least_words, window).withColumnsRenamed({"doc_id": "_id", "runs": "_runs"}))
+    joined = docs.drop("removed_lines").join(narrow(runs), F.col("doc_id") == F.col("_id"), "left")
     kept = F.filter(_lines(F.col("text")), lambda x, i: ~F.exists("_runs", lambda r: (r["from"] <= i) & (i < r["to"])))
     text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
     lines = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(_lines(F.col("text"))) - F.size(kept))

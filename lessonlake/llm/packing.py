@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from lessonlake.llm.tables import slices
-from lessonlake.llm.tokens import encoder, tokenizer_spec
+from lessonlake.llm.tokens import Encoder, tokenizer_spec
 
 #: Ids that a task holds while it packs them together (4 bytes each). More text only makes another round.
 HELD_IDS = 12_000_000
@@ -92,7 +92,7 @@ def pack(docs: DataFrame, length: int = 2048, end_id: int = 1, tokenizer: str |
                 "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(spec.value).encode, np.array([end_id], np.int32)
+        encode, end = Encoder(spec.value).encode, np.array([end_id], np.int32)
         base, held, size = TaskContext.get().partitionId() << 36, [], 0
         for batch in slices(batches, "text", SLICE_BYTES):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):

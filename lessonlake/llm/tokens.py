@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 BOUNDARY = re.compile(r" (?=\S)")
 #: Distinct words whose ids an encoder keeps; beyond it, those learnt first stay, which are the frequent ones.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 400_000
 #: Words whose pieces are plain to see: runs of Latin letters, of digits, of punctuation, and single line breaks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 PLAIN = re.compile(rf"(?:[{LETTERS}]|[0-9]|[.,;:!?]|\n(?=[{LETTERS}0-9.,;:!?]))+")
@@ -51,7 +51,7 @@ class Encoder:
     """
 
     def __init__(self, spec: str):
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer = _tokenizer(spec)
         self.tokenizer.encode_special_tokens = True
         self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
@@ -118,6 +118,5 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(spec: str) -> Encoder:
-    """The encoder of this Python process, which keeps what it has learnt from one task to the next."""
-    return Encoder(spec)
+def _tokenizer(spec: str) -> Tokenizer:
+    return Tokenizer.from_str(spec)
