@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lessonlake.llm.tables import narrow
 from lessonlake.sources.storage import cut_lineage
 
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?] )"
 #: Lines with fewer words are fingerprints only where their whole window has no longer one.
 SHORT_WORDS = 3
 
@@ -80,19 +80,18 @@ def repeated_runs(docs: DataFrame, least_words: int = 50, window: int = 4) -> Da
     docs = docs.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(_fingerprints(docs, least_words, window))
     place = F.struct("at", "before", "after", "_alone")
-    own = cut_lineage(prints.groupBy("h", "doc_id").agg(F.min(place).alias("p"), F.count(F.lit(1)).alias("_n")))
-    first = (own.groupBy("h").agg(F.min(F.struct("doc_id", "p")).alias("f"), F.count(F.lit(1)).alias("_docs"))
-             .filter("_docs > 1").select("h", F.col("f.doc_id").alias("source"), F.col("f.p").alias("q")))
+    first = cut_lineage(prints.groupBy("h").agg(F.min(F.struct("doc_id", place.alias("p"))).alias("f"),
+                                                F.count(F.lit(1)).alias("_n"))
+                        .filter("_n > 1").select("h", F.col("f.doc_id").alias("source"), F.col("f.p").alias("q")))
+    again = prints.select("doc_id", "h", place.alias("p")).join(narrow(first), "h")
+    own = Window.partitionBy("doc_id", "h").orderBy("p.at")
+    again = again.withColumn("_before", F.lag("p").over(own))
+    again = again.select("doc_id", "p", F.when(F.col("_before").isNull(), F.col("source")).otherwise(F.col("doc_id"))
+                         .alias("source"), F.coalesce("_before", "q").alias("q"))
     # A line that stands alone in both texts is a passage only if it is long enough itself.
-    extends = "p._alone or p.before = q.before or p.after = q.after"
-    across = (own.join(first, "h").filter("source < doc_id").filter(extends)
-              .select("doc_id", "source", F.expr("p.at - q.at").alias("shift")))
-    earlier = F.lag("p").over(Window.partitionBy("doc_id", "h").orderBy("p.at"))
-    within = (prints.select("doc_id", "h", place.alias("p"))
-              .join(own.filter("_n > 1").select("h", "doc_id"), ["h", "doc_id"]).distinct()
-              .withColumn("q", earlier).filter("q is not null").filter(extends)
-              .select("doc_id", F.col("doc_id").alias("source"), F.expr("p.at - q.at").alias("shift")))
-    matches = cut_lineage(across.unionByName(within).distinct())
+    matches = cut_lineage(again.filter("(source <> doc_id or q.at < p.at) and "
+                                       "(p._alone or p.before = q.before or p.after = q.after)")
+                          .select("doc_id", "source", F.expr("p.at - q.at").alias("shift")).distinct())
 
     involved = cut_lineage(matches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct())
     rows = (docs.join(narrow(involved), "doc_id", "left_semi").select("doc_id", _lines(F.col("text")).alias("_l"))
