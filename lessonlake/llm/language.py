@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lessonlake.llm.tables import slices
 
 ORDER = 3
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
@@ -72,7 +72,7 @@ class LanguageModel:
         return total
 
 
-def fit(labelled: DataFrame, per_language: int = 1000, cells: int = 1 << 23) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = 1000, cells: int = 1 << 22) -> LanguageModel:
     """Learn the context trees from text and lang of ``labelled`` (doc_id, text, lang).
 
     At most ``per_language`` documents of each language are read, chosen by a

@@ -13,8 +13,8 @@ from lessonlake.llm.tables import slices
 from lessonlake.llm.tokens import Encoder, tokenizer_spec
 
 #: Ids that a task holds while it packs them together (4 bytes each). More text only makes another round.
-HELD_IDS = 12_000_000
-SLICE_BYTES = 4_000_000
+HELD_IDS = 5_000_000
+SLICE_BYTES = 1_000_000
 
 
 class OpenWindows:

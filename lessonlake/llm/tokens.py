@@ -71,24 +71,31 @@ class Encoder:
         del self.ends[len(kept) + 1:]
         del self.ids[self.ends[-1]:]
 
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        own = self.pieces.get(piece)
+        if own is None:
+            own = self.pieces[piece] = tuple([t.id for t in self.merge(piece)])
+        return own
+
     def _learn(self) -> None:
         """Note the ids of the fresh words, each with the space before it."""
-        space, known, ids, ends = self.shown[32], self.pieces, self.ids, self.ends
+        space, ids, ends = self.shown[32], self.ids, self.ends
         for word in self.codes.fresh:
-            stem = word[:-1]
             if word.isascii() and word.isalpha():
-                pieces = (space + word,)
-            elif word[-1] in ".," and stem.isascii() and stem.isalpha():
-                pieces = (space + stem, word[-1])
+                ids.extend([t.id for t in self.merge(space + word)])
+            elif word[-1] in ".," and word.isascii() and word[:-1].isalpha():
+                stem = self.codes.get(word[:-1])
+                if stem is not None and stem < len(ends) - 1:
+                    ids.extend(ids[ends[stem]:ends[stem + 1]])
+                else:
+                    ids.extend([t.id for t in self.merge(space + word[:-1])])
+                ids.extend(self._piece(word[-1]))
             elif PLAIN.fullmatch(word):
-                pieces = [p.encode().decode("latin-1").translate(self.shown) for p in PIECES.findall(" " + word)]
+                for piece in PIECES.findall(" " + word):
+                    ids.extend(self._piece(piece.encode().decode("latin-1").translate(self.shown)))
             else:
-                pieces = [p for p, _ in self.cut(" " + word)]
-            for piece in pieces:
-                own = known.get(piece)
-                if own is None:
-                    own = known[piece] = tuple([t.id for t in self.merge(piece)])
-                ids.extend(own)
+                for piece, _ in self.cut(" " + word):
+                    ids.extend(self._piece(piece))
             ends.append(len(ids))
         self.codes.fresh = []
 
