@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlake.llm.vector_blocks import best_of, pack_blocks, ranked, unpack
+from lessonlake.llm.vector_blocks import best_of, meet, pack_blocks, ranked, unpack
 from lessonlake.sources.storage import cut_lineage
 
 VALUES = np.arange(256, dtype=np.uint8)
@@ -128,5 +128,4 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_rows: in
 
     asked = cut_lineage(pack_blocks(queries)).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                                                      F.col("dim").alias("qdim"))
-    pairs = blocks.join(asked, F.col("dim") == F.col("qdim"))
-    return ranked(pairs.mapInArrow(search, "query_id long, vec_id long, score double"), k)
+    return ranked(meet(blocks, asked).mapInArrow(search, "query_id long, vec_id long, score double"), k)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlake.llm.vector_blocks import best_of, pack_blocks, ranked, unpack
+from lessonlake.llm.vector_blocks import best_of, meet, pack_blocks, ranked, unpack
 from lessonlake.sources.storage import cut_lineage
 
 #: Cosine from which the range of one coordinate excludes more vectors than their length does.
@@ -106,5 +106,4 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
                                                  ["query_id", "vec_id", "score"])
 
-    pairs = buckets.join(asked, F.expr("dim = qdim and longest >= needed"))
-    return ranked(pairs.mapInArrow(search, FOUND), k)
+    return ranked(meet(buckets, asked).filter("longest >= needed").mapInArrow(search, FOUND), k)

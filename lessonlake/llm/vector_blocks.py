@@ -40,6 +40,20 @@ def pack_blocks(rows: DataFrame) -> DataFrame:
     return rows.select("vec_id", "vector").mapInArrow(pack, BLOCK)
 
 
+def meet(blocks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every block of vectors with every block of queries (qdim) of its dimension, spread evenly over tasks.
+
+    The vectors are dealt out once; the queries, which are fewer, go to each of
+    as many parts as the session has shuffle partitions, or blocks if those are
+    fewer.
+    """
+    parts = max(1, min(blocks.count(), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    placed = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
+    everywhere = queries.withColumn("qpart", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return placed.repartition(parts, "dim", "part").join(
+        everywhere, F.expr("dim = qdim and part = qpart")).drop("part", "qpart")
+
+
 def unpack(ids: bytes, vectors: bytes, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the vectors of a block."""
     return np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.float64).reshape(-1, dim)
