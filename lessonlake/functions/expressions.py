@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Typed time text accepted from the front desk, after trimming blanks at both ends:
 # a date, a blank or 'T', then hours and minutes with optional seconds.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 # Price text: digits, optionally a point and at most two decimals.
-PRICE_TEXT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PRICE_TEXT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c) -> Column:

@@ -117,14 +117,15 @@ def _with_name_counts(t: School, r: DataFrame, role_col: str) -> DataFrame:
     return r.join(c, "seq", "left")
 
 
-def add_instructor_instruments(t: School, max_rounds: int = 64) -> WriteResult:
+def add_instructor_instruments(t: School) -> WriteResult:
     """Add taught instruments from request lists: every element or none per request.
 
     Requests of one instructor interact (an instrument added by an earlier
     request makes a later one a duplicate). Each round accepts the earliest
     undecided request of every instructor and rejects the later requests
     that share an instrument with it, so the rounds are bounded by the
-    number of instruments, not by the number of requests.
+    number of instruments, not by the number of requests. Empty lists add
+    nothing and are accepted at once.
     """
     r = requests(t, "add_instructor_instruments").select("seq", "first_name", "last_name", "instruments")
     r = _with_name_counts(t, r, "instructor_id")
@@ -150,34 +151,29 @@ def add_instructor_instruments(t: School, max_rounds: int = 64) -> WriteResult:
     cand = r.where(F.col("_pre").isNull()).select("seq", "instructor_id", "added")
     cand_el = cand.select("seq", "instructor_id", F.explode("added").alias("_iid"))
     clash = cand_el.join(taught, ["instructor_id", "_iid"], "left_semi").select("seq").distinct()
-    pending = cand.join(clash, "seq", "left_anti")
     decided_dup = clash
-    accepted = None
-    rounds = 0
-    while rounds < max_rounds:
+    accepted = cut_lineage(cand.where(F.size("added") == 0))
+    pending = cand.where(F.size("added") > 0).join(clash, "seq", "left_anti")
+    while True:
         pending = cut_lineage(pending)
         if pending.isEmpty():
             break
         first = pending.groupBy("instructor_id").agg(F.min("seq").alias("seq"))
         acc = pending.join(first.select("seq"), "seq", "left_semi")
         acc = cut_lineage(acc)
-        accepted = acc if accepted is None else accepted.unionByName(acc)
+        accepted = accepted.unionByName(acc)
         acc_el = acc.select("instructor_id", F.explode("added").alias("_iid"))
         rest = pending.join(acc.select("seq"), "seq", "left_anti")
         rest_el = rest.select("seq", "instructor_id", F.explode("added").alias("_iid"))
         dup = rest_el.join(acc_el, ["instructor_id", "_iid"], "left_semi").select("seq").distinct()
         decided_dup = decided_dup.unionByName(dup)
         pending = rest.join(dup, "seq", "left_anti")
-        rounds += 1
-    acc_seqs = (accepted.select("seq") if accepted is not None
-                else t.spark.createDataFrame([], "seq long")).withColumn("_acc", F.lit(True))
+    acc_seqs = accepted.select("seq").withColumn("_acc", F.lit(True))
     dup_seqs = decided_dup.distinct().withColumn("_dup", F.lit(True))
     r = r.join(acc_seqs, "seq", "left").join(dup_seqs, "seq", "left")
-    reason = F.coalesce(F.col("_pre"), F.when(F.col("_dup"), F.lit("duplicate")),
-                        F.when(F.col("_acc").isNull(), F.lit("unresolved")))
-    out = r.select("seq", F.when(reason.isNull(), "accepted").when(reason == "unresolved", "unresolved")
-                   .otherwise("rejected").alias("status"),
-                   F.when(reason != "unresolved", reason).alias("reason"), "instructor_id",
+    reason = F.coalesce(F.col("_pre"), F.when(F.col("_dup"), F.lit("duplicate")))
+    out = r.select("seq", F.when(F.col("_acc"), "accepted").otherwise("rejected").alias("status"),
+                   reason.alias("reason"), "instructor_id",
                    F.when(reason.isNull(), F.col("added")).alias("added_ids"))
     adds = out.where(F.col("status") == "accepted").select("instructor_id", "seq", F.posexplode("added_ids").alias(
         "_p", "instrument_id"))
@@ -259,6 +255,16 @@ def _price_outcome(t: School, r: DataFrame, unknown: Column, kind: str) -> Write
     return WriteResult(r, appended={"price_list": new})
 
 
+def all_price_changes(t: School) -> DataFrame:
+    """The accepted price rows of all four price commands, numbered together above the stored ids."""
+    jobs = (add_default_prices, add_skill_prices, add_instrument_prices, add_rental_prices)
+    rows = None
+    for k, job in enumerate(jobs):
+        own = job(t).appended["price_list"].withColumn("_order", F.col("id") * len(jobs) + k).drop("id")
+        rows = own if rows is None else rows.unionByName(own)
+    return assign_ids(rows, "_order", [(t.price_list, "id", "id")]).select(*t.price_list.columns)
+
+
 def add_default_prices(t: School) -> WriteResult:
     res = _lesson_price_requests(t, False, False)
     return WriteResult(res.outcome.select(*PRICE_OUTPUT), res.appended)
@@ -440,4 +446,11 @@ def planned_ids(t: School) -> DataFrame:
         rows = r.where(F.col("action").isin(actions)).select("seq")
         ids = assign_ids(rows, "seq", [(t.table(table), col, "id")])
         parts.append(ids.select("seq", F.lit(table).alias("table"), F.lit(col).alias("column"), "id"))
+    # A stock command creates as many items as it says.
+    stock = requests(t, "add_rentable_instrument").where(F.col("quantity") > 0).select("seq", "quantity")
+    first = prefix_sums(stock, "seq", "quantity", "_off").crossJoin(
+        F.broadcast(t.rentable_instrument.agg(next_id_base(t.rentable_instrument).alias("_base"))))
+    items = first.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("quantity") - 1)))
+    parts.append(items.select("seq", F.lit("rentable_instrument").alias("table"), F.lit("id").alias("column"),
+                              (F.col("_base") + F.col("_off") + F.col("_i")).cast("long").alias("id")))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -46,7 +46,7 @@ def _top_ranks(df: DataFrame, keys: list[str], k: int, out: str) -> DataFrame:
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= F.lit(k)).select("seq", out)
 
 
-def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int = 10_000) -> WriteResult:
+def rent_instruments(t: School, reqs: DataFrame | None = None) -> WriteResult:
     """Admit rental commands in ``seq`` order.
 
     Refused with ``unknown_student``, then ``quota`` (open rentals plus
@@ -75,8 +75,7 @@ def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int =
     accepted = empty
     dropped = t.spark.createDataFrame([], "seq long")
     pending = cut_lineage(live.select("seq", "student_id", *POOL))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:  # the earliest request that is left is always accepted, so every round makes progress
         # Remaining quota and stock: the stored state less every acceptance so far.
         used_s = accepted.groupBy("student_id").agg(F.count(F.lit(1)).alias("_u"))
         used_p = accepted.groupBy(*POOL).agg(F.count(F.lit(1)).alias("_u"))
@@ -101,7 +100,6 @@ def rent_instruments(t: School, reqs: DataFrame | None = None, max_rounds: int =
                           .select("seq", "student_id", *POOL))
         accepted = accepted.unionByName(acc)
         pending = alive.join(acc.select("seq"), "seq", "left_anti").select("seq", "student_id", *POOL)
-        rounds += 1
     if not months_known:
         pending = p.where("_alive").select("seq", "student_id", *POOL)
 

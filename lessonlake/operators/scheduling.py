@@ -27,11 +27,12 @@ from .lookups import (all_instructors, busy_intervals, numbered_pool, pick_from_
 SCHEDULE_COLUMNS = ["seq", "status", "reason", "session_id", "instructor_id", "start_time", "end_time"]
 
 
-def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str, max_rounds: int = 30) -> DataFrame:
+def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str) -> DataFrame:
     """Assign non-overlapping instructors to (seq, key, slot_start, slot_end) commands.
 
-    Returns (seq, instructor_id, outcome) with outcome ``accepted``,
-    ``no_instructor`` or ``unresolved``.
+    Returns (seq, instructor_id, outcome) with outcome ``accepted`` or
+    ``no_instructor``. Every round accepts at least the earliest slot of each
+    instructor that was picked, so the rounds end with all commands decided.
     """
     pending = cut_lineage(reqs.select("seq", key, "slot_start", "slot_end"))
     busy = cut_lineage(busy_intervals(t, pending))
@@ -39,12 +40,13 @@ def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str, ma
     accepted = t.spark.createDataFrame([], "seq long, instructor_id long, slot_start timestamp_ntz, "
                                            "slot_end timestamp_ntz")
     refused = t.spark.createDataFrame([], "seq long")
-    for _ in range(max_rounds):
+    while True:
         busy_all = busy.unionByName(accepted.select("instructor_id", F.col("slot_start").alias("b_start"),
                                                     F.col("slot_end").alias("b_end")))
         picks = pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all,
                                numbered=numbered)
-        w = (Window.partitionBy("instructor_id").orderBy("slot_start", "slot_end", "seq")
+        # Commands without a free instructor stand alone instead of meeting in one group.
+        w = (Window.partitionBy(F.coalesce("instructor_id", -F.col("seq") - 1)).orderBy("slot_start", "slot_end", "seq")
              .rowsBetween(Window.unboundedPreceding, -1))
         prev_end = F.max("slot_end").over(w)
         picks = cut_lineage(picks.withColumn("_first", F.col("instructor_id").isNotNull()
@@ -57,9 +59,7 @@ def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str, ma
             break
     out = (accepted.select("seq", "instructor_id", F.lit("accepted").alias("outcome"))
            .unionByName(refused.select("seq", F.lit(None).cast("long").alias("instructor_id"),
-                                       F.lit("no_instructor").alias("outcome")))
-           .unionByName(pending.select("seq", F.lit(None).cast("long").alias("instructor_id"),
-                                       F.lit("unresolved").alias("outcome"))))
+                                       F.lit("no_instructor").alias("outcome"))))
     return out
 
 
@@ -85,8 +85,7 @@ def _schedule(t: School, action: str, kind: str, checks, pool: DataFrame, key: s
     assigned = assign_instructors(t, valid, pool, key)
     r = r.join(assigned, "seq", "left")
     reason = F.coalesce("_pre", F.when(F.col("outcome") == "no_instructor", F.lit("no_instructor")))
-    status = (F.when(F.col("outcome") == "accepted", "accepted").when(F.col("outcome") == "unresolved", "unresolved")
-              .otherwise("rejected"))
+    status = F.when(F.col("outcome") == "accepted", "accepted").otherwise("rejected")
     r = r.withColumn("status", status).withColumn("reason", reason)
     ids = assign_ids(r.where(F.col("status") == "accepted").select("seq"), "seq",
                      [(t.lesson_session, "id", "session_id"), (t.lesson_detail, "id", "detail_id")])

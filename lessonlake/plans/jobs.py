@@ -365,7 +365,7 @@ def append_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "price_history")
     t = _t(spark, data_dir)
     path = f"{run}/price_history"
-    stored.append_price_history(t, stored.earliest(), HISTORY_PREVIOUS_RUN, path)
+    stored.append_price_history(t, None, HISTORY_PREVIOUS_RUN, path)
     return stored.append_price_history(t, stored.high_water_mark(spark, path), AS_OF, path)
 
 
@@ -476,12 +476,7 @@ def assign_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def supersede_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price list after applying the accepted price commands of the log bitemporally."""
     t = _t(spark, data_dir)
-    new = [ingest.add_default_prices(t), ingest.add_skill_prices(t), ingest.add_instrument_prices(t),
-           ingest.add_rental_prices(t)]
-    changes = new[0].appended["price_list"]
-    for r in new[1:]:
-        changes = changes.unionByName(r.appended["price_list"])
-    return pricing.supersede_prices(t, changes)
+    return pricing.supersede_prices(t, ingest.all_price_changes(t))
 
 
 def ensemble_fill_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,6 @@ def nightly_refresh(t: School, as_of, root: str) -> DataFrame:
 
 
 def _history(t: School, as_of, path: str) -> None:
-    start = stored.high_water_mark(t.spark, path) or stored.earliest()
-    if start < as_of:
+    start = stored.high_water_mark(t.spark, path)
+    if start is None or start < as_of:
         stored.append_price_history(t, start, as_of, path)

@@ -27,17 +27,14 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.parquet(source_dir)
 
 
-def dedup_commands(commands: DataFrame, max_delay: str = "30 days") -> DataFrame:
+def dedup_commands(commands: DataFrame) -> DataFrame:
     """Each command once: re-deliveries repeat ``seq`` and ``received_at`` exactly.
 
-    The watermark on arrival time lets the de-duplication state drop
-    commands older than ``max_delay`` behind the newest arrival. Spark keeps
-    event-time watermarks on zoned timestamps, so the arrival time is cast
-    for the watermark only; the output keeps the zone-free column.
+    There is no watermark, since it would drop commands that arrive very late.
+    The state keeps two numbers per command; for long logs, let Spark hold it
+    on disk with the RocksDB state store.
     """
-    arrival = commands.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return (arrival.withWatermark("_arrival", max_delay).dropDuplicates(["seq", "_arrival"])
-            .drop("_arrival"))
+    return commands.dropDuplicates(["seq", "received_at"])
 
 
 def start_request_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -102,7 +99,9 @@ def start_rental_admission(t: School, source_dir: str, out_dir: str, checkpoint:
     all commands that arrived more than ``max_delay_days`` before the newest
     arrival bound the seq frontier. Decisions use the batch admission over
     the stored rentals plus all earlier acceptances, so they equal the batch
-    result; ``flush_rental_admission`` decides the rest when the log ends.
+    result. A command that arrives even later is decided all the same, and the
+    decisions after it are made anew. ``flush_rental_admission`` decides the
+    rest when the log ends.
     """
     spark = t.spark
     s = dedup_commands(read_stream(spark, source_dir, "request_log")).where(F.col("action") == "rent_instrument")
@@ -124,35 +123,46 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _decisions(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The last decision on each command, with the run that made it."""
+    decided = _read_or_none(spark, f"{out_dir}/decided")
+    if decided is None:
+        return None
+    last = decided.groupBy("seq").agg(F.max("run").alias("run"))
+    return decided.join(last, ["seq", "run"], "left_semi").dropDuplicates(["seq"])
+
+
 def _decide(t: School, out_dir: str, max_delay_days: int, final: bool) -> None:
+    """Decide all commands up to the frontier from the first undecided one on."""
     spark = t.spark
     pending = _read_or_none(spark, f"{out_dir}/pending")
     if pending is None:
         return
     pending = pending.drop("batch").dropDuplicates(["seq"])
-    decided = _read_or_none(spark, f"{out_dir}/decided")
-    done_seq = decided.agg(F.max("seq")).first()[0] if decided is not None else None
-    if final:
-        frontier = None
-    else:
+    decided = _decisions(spark, out_dir)
+    ready = pending
+    if not final:
         newest = pending.agg(F.max("received_at")).first()[0]
         cutoff = F.lit(str(newest)).cast("timestamp_ntz") - F.expr(f"INTERVAL {max_delay_days} DAYS")
         frontier = pending.where(F.col("received_at") <= cutoff).agg(F.max("seq")).first()[0]
-        if frontier is None:
+        done = decided.agg(F.max("seq")).first()[0] if decided is not None else None
+        reached = [x for x in (frontier, done) if x is not None]
+        if not reached:
             return
-    todo = pending if done_seq is None else pending.where(F.col("seq") > done_seq)
-    if frontier is not None:
-        todo = todo.where(F.col("seq") <= frontier)
-    if todo.isEmpty():
+        ready = pending.where(F.col("seq") <= max(reached))
+    fresh = ready if decided is None else ready.join(decided.select("seq"), "seq", "left_anti")
+    start = fresh.agg(F.min("seq")).first()[0]
+    if start is None:
         return
-    earlier = t.rentals
+    earlier, run = t.rentals, 0
     if decided is not None:
-        acc = decided.where(F.col("status") == "accepted")
+        run = decided.agg(F.max("run")).first()[0] + 1
+        acc = decided.where((F.col("status") == "accepted") & (F.col("seq") < start))
         earlier = earlier.unionByName(acc.select(
             F.col("seq").alias("id"), "student_id", F.col("item_id").alias("rentable_instrument_id"), "time_of_rent",
             F.lit(None).cast("timestamp_ntz").alias("return_time"), "lease_end_time"))
-    res = rent_instruments(t.replace(rentals=earlier), reqs=todo)
-    res.outcome.select(*ADMISSION_COLUMNS).write.mode("append").parquet(f"{out_dir}/decided")
+    res = rent_instruments(t.replace(rentals=earlier), reqs=ready.where(F.col("seq") >= start))
+    res.outcome.select(*ADMISSION_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/decided/run={run}")
 
 
 def flush_rental_admission(t: School, out_dir: str) -> DataFrame:
@@ -163,7 +173,7 @@ def flush_rental_admission(t: School, out_dir: str) -> DataFrame:
     same decisions, so it appends nothing twice.
     """
     _decide(t, out_dir, 0, final=True)
-    decided = t.spark.read.parquet(f"{out_dir}/decided").dropDuplicates(["seq"])
+    decided = _decisions(t.spark, out_dir).select(*ADMISSION_COLUMNS)
     acc = decided.where(F.col("status") == "accepted")
     new = assign_ids(acc.select("seq", "student_id", "item_id", "time_of_rent", "lease_end_time"), "seq",
                      [(t.rentals, "id", "id")])

@@ -34,14 +34,16 @@ DIMS = [{"id": 1, "kind": "course_type", "name": "individual"}, {"id": 2, "kind"
 @pytest.mark.parametrize("text,want", [
     ("2025-06-02 10:00", T(2025, 6, 2, 10, 0)), (" 2025-06-02T10:00:30 ", T(2025, 6, 2, 10, 0, 30)),
     ("2025-02-29 10:00", None), ("2024-02-29 23:59:59", T(2024, 2, 29, 23, 59, 59)), ("2025-06-02 24:00", None),
-    ("02/06/2025 10:00", None), ("2025-06-02 10:00:60", None), ("2025-06-02", None), (None, None)])
+    ("02/06/2025 10:00", None), ("2025-06-02 10:00:60", None), ("2025-06-02", None), (None, None),
+    ("2025-06-02 10:00:30\n", None), ("2025-06-02 10:00\n", None)])
 def test_time_text(spark, text, want):
     got = spark.createDataFrame([(text,)], "t string").select(parse_time_text("t").alias("x")).first().x
     assert got == want
 
 
 @pytest.mark.parametrize("text,want", [("12", Decimal("12.00")), ("12.5", Decimal("12.50")), ("12.55", Decimal("12.55")),
-                                       ("12,50", None), ("-5", None), ("1.234", None), ("", None), (" 3", None)])
+                                       ("12,50", None), ("-5", None), ("1.234", None), ("", None), (" 3", None),
+                                       ("12.5\n", None)])
 def test_price_text(spark, text, want):
     got = spark.createDataFrame([(text,)], "t string").select(parse_price_text("t").alias("x")).first().x
     assert got == want

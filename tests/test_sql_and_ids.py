@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lessonlake.plans import jobs
 from lessonlake.operators import ingest, reports
 from lessonlake.plans import sql_surface
 from lessonlake.sources.tables import School
@@ -53,3 +54,15 @@ def test_planned_ids_never_collide(spark, sf0001):
     detail = dict(by_target[("lesson_detail", "id")])
     base_s, base_d = min(session.values()), min(detail.values())
     assert all(session[q] - base_s == detail[q] - base_d for q in session)
+
+
+def test_superseded_price_list_has_distinct_ids(spark, sf001):
+    prices = jobs.supersede_prices_job(spark, sf001)
+    assert prices.count() == prices.select("id").distinct().count()
+
+
+def test_stock_commands_get_an_id_per_item(spark, sf001):
+    stock = jobs.assign_ids_job(spark, sf001).where("table = 'rentable_instrument'")
+    log = School.load(spark, sf001).request_log.where("action = 'add_rentable_instrument' and quantity > 0")
+    wanted = log.dropDuplicates(["seq"]).groupBy().sum("quantity").first()[0]
+    assert stock.count() == stock.select("id").distinct().count() == wanted

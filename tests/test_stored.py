@@ -43,9 +43,9 @@ def test_stored_year_reads_one_partition(spark, sf0001):
 def test_incremental_history_equals_full_history(spark, sf0001):
     t = School.load(spark, sf0001)
     path = tempfile.mkdtemp(prefix="lessonlake-history-") + "/h"
-    stored.append_price_history(t, stored.earliest(), dt.datetime(2024, 1, 1), path)
+    stored.append_price_history(t, None, dt.datetime(2024, 1, 1), path)
     # A repeated (interrupted) run of the same window adds nothing twice.
-    stored.append_price_history(t, stored.earliest(), dt.datetime(2024, 1, 1), path)
+    stored.append_price_history(t, None, dt.datetime(2024, 1, 1), path)
     stored.append_price_history(t, stored.high_water_mark(spark, path), AS_OF, path)
     cols = pricing.HISTORY_COLUMNS[1:]
     got = _rows(spark.read.parquet(path).select(*cols))

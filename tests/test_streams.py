@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from lessonlake.operators.rentals import rent_instruments
+from lessonlake.sources.tables import School
 from lessonlake.streaming import commands
 
 
@@ -36,3 +40,27 @@ def test_counts_and_bookings_streams_equal_batch(spark, sf0001):
                                           F.min("booked_at").alias("first_booked_at"),
                                           F.max("booked_at").alias("last_booked_at"))
     assert b.exceptAll(want_b).count() == 0 and want_b.exceptAll(b).count() == 0
+
+
+def test_late_commands_are_kept_counted_and_decided(spark, sf0001):
+    """The log comes in three parts, the last of which holds early commands; the streams stop after each."""
+    run = tempfile.mkdtemp(prefix="lessonlake-late-")
+    source = f"{run}/in"
+    Path(source).mkdir()
+    t = School.load(spark, sf0001)
+    log = t.request_log.withColumn("received_at", F.when(F.col("seq") % 3 == 1, F.expr(
+        "received_at + interval 40 days")).otherwise(F.col("received_at")))
+    for part in (1, 2, 0):
+        log.where(F.col("seq") % 3 == part).coalesce(1).write.parquet(f"{run}/parts/{part}")
+        file, = Path(run, "parts", str(part)).glob("part-*.parquet")
+        shutil.copy(file, Path(source, f"request_log{part}.parquet"))
+        commands.start_request_dedup(spark, source, f"{run}/out", f"{run}/cp").awaitTermination()
+        commands.start_request_counts(spark, source, f"{run}/c", f"{run}/ccp").awaitTermination()
+        commands.start_rental_admission(t, source, f"{run}/r", f"{run}/rcp").awaitTermination()
+    distinct = log.select("seq").distinct().count()
+    out = spark.read.schema("seq long, received_at timestamp_ntz, action string").parquet(f"{run}/out")
+    assert out.count() == distinct
+    assert commands.read_changelog(spark, f"{run}/c", ["action", "hour"]).agg(F.sum("commands")).first()[0] == distinct
+    want = rent_instruments(t.replace(request_log=log)).outcome.drop("item_id")
+    found = commands.flush_rental_admission(t, f"{run}/r").select(*want.columns)
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
