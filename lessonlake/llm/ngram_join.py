@@ -92,8 +92,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ignored. Returns one row per document: doc_id, n_shingles (the size of its
     set) and component_id, the smallest doc_id reachable by links, itself
     included. Null and empty texts and texts without words have no n-grams and
-    link with nothing; of rows with one doc_id, all get its component. An empty
-    table gives an empty result.
+    link with nothing. Rows that repeat exactly under one doc_id fare alike. An
+    empty table gives an empty result.
 
     Documents with equal sets are one class, so copies never form pairs. Every
     class is first compared with the most central class that it meets (a star,
@@ -101,10 +101,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = cut_lineage(_incidence(docs, width, percent))
-    classes = rows.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    classes = cut_lineage(rows.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")))
     member = cut_lineage(rows.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
                          .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
-    leads = (rows.filter("n_shingles > 0").join(classes, ["digest"]).filter("doc_id = class_id")
+    leads = (rows.join(narrow(classes.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
              .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("head").alias("at", "gram")))
     shared = leads.groupBy("gram").agg(F.count(F.lit(1)).alias("_docs")).filter("_docs > 1").select("gram")
     leads = cut_lineage(leads.join(shared, "gram"))
