@@ -51,3 +51,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
             end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        del batch
+        pa.default_memory_pool().release_unused()
