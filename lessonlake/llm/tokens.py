@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 BOUNDARY = re.compile(r" (?=\S)")
 #: Distinct words whose ids an encoder keeps; beyond it, those learnt first stay, which are the frequent ones.
-MEMORY_WORDS = 200_000
+MEMORY_WORDS = 500_000
 #: Words whose pieces are plain to see: runs of Latin letters, of digits, of punctuation, and single line breaks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 PLAIN = re.compile(rf"(?:[{LETTERS}]|[0-9]|[.,;:!?]|\n(?=[{LETTERS}0-9.,;:!?]))+")
