@@ -360,9 +360,13 @@ def blocked_deletes(t: School, delete_ids) -> DataFrame:
     """For requested person deletions, the non-cascading references that block them, per table."""
     p = (_requested_persons(t, delete_ids)
          .join(t.person.select(F.col("id").alias("person_id"), "student_id", "instructor_id"), "person_id"))
-    bk = t.student_booking.groupBy("student_id").agg(F.count(F.lit(1)).alias("references"))
-    rn = t.rentals.groupBy("student_id").agg(F.count(F.lit(1)).alias("references"))
-    ss = t.lesson_session.where(F.col("instructor_id").isNotNull()).groupBy("instructor_id").agg(
+    # References of other persons go before the counts, so few requests cost little.
+    students, instructors = p.select("student_id"), p.select("instructor_id")
+    bk = t.student_booking.join(students, "student_id", "left_semi").groupBy("student_id").agg(
+        F.count(F.lit(1)).alias("references"))
+    rn = t.rentals.join(students, "student_id", "left_semi").groupBy("student_id").agg(
+        F.count(F.lit(1)).alias("references"))
+    ss = t.lesson_session.join(instructors, "instructor_id", "left_semi").groupBy("instructor_id").agg(
         F.count(F.lit(1)).alias("references"))
     parts = [
         p.join(bk, "student_id").select("person_id", F.lit("student_booking").alias("blocking_table"), "references"),

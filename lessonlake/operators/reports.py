@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import School
@@ -74,15 +74,15 @@ def summary_rows(t: School, as_of) -> DataFrame:
 def lessons_by_subtype(t: School, year: int) -> DataFrame:
     """Per month number of one year: sessions and their lesson subtype rows, future sessions included.
 
-    Detail rows are counted per session first (one shuffle on ``session_id``),
+    The year's detail rows are counted per session first (one shuffle on ``session_id``),
     then each session contributes the product of its subtype counts, which
     is what chained left joins to the three subtype tables would give.
     """
     s = t.lesson_session.where(
         (F.col("start_time") >= ts_lit(dt.datetime(year, 1, 1)))
         & (F.col("start_time") < ts_lit(dt.datetime(year + 1, 1, 1)))).select("id", "start_time")
-    d = t.lesson_detail.groupBy(F.col("session_id").alias("id")).agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in COURSE_TYPES])
+    d = (t.lesson_detail.select(F.col("session_id").alias("id"), "kind").join(s.select("id"), "id", "left_semi")
+         .groupBy("id").agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in COURSE_TYPES]))
     j = s.join(d, "id", "left").na.fill(0, list(COURSE_TYPES))
     mi, mg, me = (F.greatest(F.col(k), F.lit(1)) for k in COURSE_TYPES)
     j = j.select(F.month("start_time").alias("month"),
@@ -227,3 +227,22 @@ def ensemble_fill_rates(t: School, as_of) -> DataFrame:
         .alias("seats"), F.coalesce(F.sum("_booked"), F.lit(0)).cast("long").alias("booked"))
     return out.withColumn("fill_rate", F.when(F.col("seats") > 0, F.col("booked") / F.col("seats"))).orderBy(
         "genre", "month")
+
+
+def student_retention(t: School, as_of) -> DataFrame:
+    """Of the students who began in the same month, how many were active that many months later.
+
+    A student is active in a month with a booked session started before
+    ``as_of``. The months of a student are gathered by one shuffle on the
+    student, partial sets first, so a shared account with very many bookings
+    adds one small set per task.
+    """
+    s = t.lesson_session.where(F.col("start_time") < ts_lit(as_of)).select(
+        F.col("id").alias("session_id"), F.trunc(F.to_date("start_time"), "month").alias("month"))
+    months = (t.student_booking.select("student_id", "session_id").join(s, "session_id")
+              .groupBy("student_id").agg(F.collect_set("month").alias("months")))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active_students"))
+    begun = F.max(F.when(F.col("months_later") == 0, F.col("active_students"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", begun)

@@ -7,8 +7,8 @@ sessions accepted in earlier rounds count as busy). Per instructor, the
 proposals are ordered by start and chained into clusters of overlapping
 slots; the first slot of every cluster is accepted, so accepted sessions
 never overlap. A command is refused ``no_instructor`` only when every
-qualified instructor is busy in its slot. Commands still pending after the
-round limit stay ``unresolved`` for the next run; they are never refused.
+qualified instructor is busy in its slot. Rounds go on until every command
+is decided.
 """
 
 from __future__ import annotations
@@ -48,9 +48,10 @@ def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str) ->
         # Commands without a free instructor stand alone instead of meeting in one group.
         w = (Window.partitionBy(F.coalesce("instructor_id", -F.col("seq") - 1)).orderBy("slot_start", "slot_end", "seq")
              .rowsBetween(Window.unboundedPreceding, -1))
-        prev_end = F.max("slot_end").over(w)
-        picks = cut_lineage(picks.withColumn("_first", F.col("instructor_id").isNotNull()
-                                             & (prev_end.isNull() | (F.col("slot_start") >= prev_end))))
+        prev_end, prev_start = F.max("slot_end").over(w), F.max("slot_start").over(w)
+        # Equal starts overlap even when a slot has no length.
+        apart = (F.col("slot_start") >= prev_end) & (F.col("slot_start") > prev_start)
+        picks = cut_lineage(picks.withColumn("_first", F.col("instructor_id").isNotNull() & (prev_end.isNull() | apart)))
         refused = refused.unionByName(picks.where(F.col("instructor_id").isNull()).select("seq"))
         accepted = accepted.unionByName(picks.where("_first").select("seq", "instructor_id", "slot_start", "slot_end"))
         pending = picks.where(F.col("instructor_id").isNotNull() & ~F.col("_first")).select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.common import requests
-from ..operators import analytics, billing, ingest, integrity, lookups, pricing, rentals, reports, requestlog, scheduling
+from ..operators import analytics, billing, ingest, integrity, lookups, pricing, rentals, reports, requestlog, scheduling, timetable
 from ..sources import storage
 from ..streaming import commands
 from . import nightly, process_log, sql_surface, stored
@@ -481,3 +481,20 @@ def supersede_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_fill_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ensemble_fill_rates(_t(spark, data_dir), AS_OF)
+
+
+def instructor_schedule_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timetable.instructor_schedule_gaps(_t(spark, data_dir))
+
+
+def reassign_instructors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _write_result(spark, "reassign_instructors", timetable.reassign_instructors(_t(spark, data_dir), AS_OF))
+
+
+def student_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.student_retention(_t(spark, data_dir), AS_OF)
+
+
+def post_monthly_charges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "charges")
+    return stored.post_monthly_charges(_t(spark, data_dir), AS_OF, f"{run}/charges")
