@@ -84,7 +84,8 @@ def rental_return_risk(t: School, as_of) -> DataFrame:
 
     A logistic regression is trained on closed rentals (label: returned
     after ``lease_end_time``) with the lease length, the instrument, the
-    rent month and the student's number of earlier rentals as features.
+    rent month and the student's number of earlier rentals as features. A
+    rental whose lease has already ended is certain to be late: its risk is 1.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -111,4 +112,5 @@ def rental_return_risk(t: School, as_of) -> DataFrame:
     model = pipe.fit(closed)
     scored = model.transform(open_)
     return scored.select(F.col("id").alias("rental_id"), "student_id", F.col("rentable_instrument_id").alias("item_id"),
-                         "lease_end_time", vector_to_array("probability")[1].alias("late_return_risk"))
+                         "lease_end_time", F.when(F.col("lease_end_time") < ts_lit(as_of), 1.0)
+                         .otherwise(vector_to_array("probability")[1]).alias("late_return_risk"))

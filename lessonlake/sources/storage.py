@@ -2,9 +2,9 @@
 
 Stored outputs and iteration checkpoints live under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), never on a machine-local
-temporary folder. When a session has none (a test or a laptop), the
-session's warehouse folder is used instead and registered as the checkpoint
-folder, so ``DataFrame.checkpoint()`` works too.
+temporary folder. When a local session has none (a test or a laptop), its
+warehouse folder is used instead and registered as the checkpoint folder, so
+``DataFrame.checkpoint()`` works too. A cluster must name one.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lessonlake_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir().rstrip("/")

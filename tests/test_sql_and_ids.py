@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lessonlake.plans import jobs
-from lessonlake.operators import ingest, reports
-from lessonlake.plans import sql_surface
+from lessonlake.operators import ingest, lookups, pricing, reports
+from lessonlake.plans import sql_surface, stored
 from lessonlake.sources.tables import School
 
 AS_OF = dt.datetime(2025, 6, 1)
@@ -31,6 +31,48 @@ def test_sql_surface_equals_dataframe_reports(spark, sf0001):
     assert got in (one.student_id, None)
 
 
+def test_sql_lookups_equal_batch_lookups(spark, sf0001, tmp_path):
+    t = School.load(spark, sf0001)
+    stored.store_lesson_summary(t, AS_OF, str(tmp_path / "summary"))
+    sql_surface.register_school_sql(t, AS_OF, stored.read_lesson_summary(spark, str(tmp_path / "summary")))
+
+    def value(call):
+        return spark.sql(f"SELECT {call} AS v").first().v
+
+    def text(v):
+        return "NULL" if v is None else f"TIMESTAMP_NTZ '{v}'" if isinstance(v, dt.datetime) else str(v)
+
+    assert spark.sql("SELECT * FROM stored_lessons_for_year(2024)").collect() == spark.sql(
+        "SELECT * FROM lessons_for_year(2024, TIMESTAMP_NTZ '2025-06-01 00:00:00')").collect()
+    lessons = pricing.price_lessons(t).orderBy(F.xxhash64("session_id")).limit(8).collect()
+    for r in lessons:
+        args = ", ".join(map(text, (r.course_type_id, r.instrument_id, r.skill_level_id, r.start_time)))
+        assert value(f"lesson_price({args})") == r.price
+    busiest = lookups.open_rental_counts(t).orderBy(F.desc("open_rentals")).first()
+    assert value(f"open_rental_count({busiest.student_id})") == busiest.open_rentals > 0
+    names = {(r.kind, r.id): r.name for r in t.dimension_entry.collect()}
+    e = lookups.ensemble_sessions_by_key(t).where("genre_id is not null").first()
+    assert value(f"ensemble_session_id('{names['genre', e.genre_id]}', {text(e.start_time)})") == e.session_id
+    g = lookups.group_sessions_by_key(t).where("instrument_id is not null and skill_level_id is not null").first()
+    assert value(f"group_session_id('{names['instrument', g.instrument_id]}', '{names['skill_level', g.skill_level_id]}', "
+                 f"{text(g.start_time)})") == g.session_id
+    item = lookups.free_items(t).where("brand_id is not null").groupBy("instrument_id", "brand_id").agg(
+        F.min("item_id").alias("item_id")).first()
+    assert value(f"free_item_id({item.instrument_id}, {item.brand_id})") == item.item_id
+    busy = t.lesson_session.where("instructor_id is not null and end_time > start_time").first()
+    slot = f"{text(busy.start_time)}, {text(busy.end_time)}"
+    taken = {r.instructor_id for r in t.lesson_session.where("instructor_id is not null").collect()
+             if r.start_time < busy.end_time and busy.start_time < r.end_time}
+    teaching = {}
+    for r in lookups.teachers(t).collect():
+        teaching.setdefault(r.instrument_id, set()).add(r.instructor_id)
+    everyone = {r.instructor_id for r in lookups.all_instructors(t).collect()}
+    assert value(f"free_instructor_id({slot})") == min(everyone - taken, default=None)
+    for instrument, known in teaching.items():
+        assert value(f"qualified_instructor_id({instrument})") == min(known)
+        assert value(f"qualified_free_instructor_id({instrument}, {slot})") == min(known - taken, default=None)
+
+
 def test_planned_ids_never_collide(spark, sf0001):
     t = School.load(spark, sf0001)
     ids = ingest.planned_ids(t).collect()
