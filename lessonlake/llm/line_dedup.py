@@ -1,10 +1,8 @@
-"""Removal of passages that repeat earlier text, by winnowing over the hashes of lines.
+"""Removal of passages that repeat earlier text, by the hashes of short runs of lines.
 
-A line here ends at a line break or after a sentence. Of every few consecutive
-lines the one with the smallest hash is a fingerprint, so a repeated run that
-is as long as the window always holds one. Fingerprints are joined with their
-first occurrence, each match is extended both ways along the two texts, and
-the later copy of a run that is long enough is deleted.
+A line here ends at a line break or after a sentence. Every run of lines that
+is just long enough to count is hashed. Where the same hash stood earlier, in
+any place, its lines are deleted; a longer copy is covered by such runs.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from lessonlake.llm.tables import narrow
 from lessonlake.sources.storage import cut_lineage
 
 LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?] )"
-#: Lines with fewer words are fingerprints only where their whole window has no longer one.
-SHORT_WORDS = 3
 
 
 def _lines(text: Column) -> Column:
@@ -30,84 +26,72 @@ def _hash(line: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    """Words of a line, which single spaces part; the one that may end the line counts for its last word."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + F.when(line.endswith(" "), 0).otherwise(1)
+    """Words of a line, which single spaces part; those around the line do not count."""
+    line = F.btrim(line, F.lit(" \n"))
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _runs(same: Column, words: Column, least: int) -> Column:
-    """Of ascending positions, the runs [from, to) of neighbours that have at least ``least`` words."""
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, at, lines, h): from each line on, and up to each line, the fewest lines that have ``least_words``.
+
+    Both are needed: the first kind alone would leave the last lines of a run
+    uncovered. Which lines they are depends on their text only, so equal runs
+    hold equal passages.
+    """
+    rows = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "_l"))
+            .select("doc_id", "at", _hash(F.col("_l")).alias("h"), _words(F.col("_l")).alias("_w")))
+    own = Window.partitionBy("doc_id")
+    line = own.orderBy("at")
+    # Exact copies under one doc_id count once.
+    rows = rows.withColumn("_twin", F.lag("at").over(line).eqNullSafe(F.col("at"))).filter("not _twin")
+    rows = rows.withColumn("_end", F.sum("_w").over(line)).withColumn("_start", F.col("_end") - F.col("_w"))
+    on, back = own.orderBy("_start").rangeBetween(0, least_words - 1), own.orderBy("_end").rangeBetween(1 - least_words, 0)
+    rows = rows.withColumns({"_on": F.collect_list("h").over(on), "_on_words": F.sum("_w").over(on)})
+    rows = rows.withColumns({"_back": F.collect_list("h").over(back), "_back_words": F.sum("_w").over(back)})
+
+    def passage(hashes: str, at: Column, wanted: Column) -> Column:
+        return F.when(wanted, F.struct(at.cast("int").alias("at"), F.size(hashes).alias("lines"), F.xxhash64(hashes).alias("h")))
+
+    # Without its last line the second kind is still long enough, or it is the first kind of its first line.
+    both = F.array(passage("_on", F.col("at"), F.col("_on_words") >= least_words),
+                   passage("_back", F.col("at") - F.size("_back") + 1, F.col("_back_words") - F.col("_w") >= least_words))
+    return rows.select("doc_id", F.explode(F.array_compact(both)).alias("p")).select("doc_id", "p.*")
+
+
+def _joined(ranges: Column) -> Column:
+    """Of ascending ranges [from, to), the same lines in ranges that neither overlap nor touch."""
     runs = "array<struct<from:int,to:int>>"
 
     def closed(s: Column) -> Column:
         run = F.array(F.struct(s["from"].alias("from"), s["to"].alias("to")))
-        return F.when(s["words"] >= least, F.concat(s["runs"], run)).otherwise(s["runs"]).cast(runs)
+        return F.when(s["to"] > 0, F.concat(s["runs"], run)).otherwise(s["runs"]).cast(runs)
 
-    def step(s: Column, i: Column) -> Column:
-        own, goes_on = F.get(words, i), s["to"] == i
-        return F.struct(F.when(goes_on, s["from"]).otherwise(i).alias("from"), (i + 1).alias("to"),
-                        F.when(goes_on, s["words"] + own).otherwise(own).alias("words"),
+    def step(s: Column, r: Column) -> Column:
+        goes_on = r["from"] <= s["to"]
+        return F.struct(F.when(goes_on, s["from"]).otherwise(r["from"]).alias("from"), F.greatest(s["to"], r["to"]).alias("to"),
                         F.when(goes_on, s["runs"]).otherwise(closed(s)).cast(runs).alias("runs"))
 
-    start = F.struct(F.lit(-1).alias("from"), F.lit(-1).alias("to"), F.lit(0).alias("words"),
-                     F.array().cast(runs).alias("runs"))
-    return F.aggregate(same, start, step, closed)
-
-
-def _fingerprints(docs: DataFrame, least_words: int, window: int) -> DataFrame:
-    """(doc_id, h, at, before, after): the chosen lines of each document with their neighbours' hashes.
+    return F.aggregate(ranges, F.struct(F.lit(0).alias("from"), F.lit(0).alias("to"), F.array().cast(runs).alias("runs")),
+                       step, closed)
 
-    A line is chosen if it is the smallest of any ``window`` neighbours, or so
-    long that a passage of fewer lines needs it to have ``least_words``.
-    """
-    line = Window.partitionBy("doc_id").orderBy("at")
-    rows = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "_l"))
-            .select("doc_id", "at", _hash(F.col("_l")).alias("h"), _words(F.col("_l")).alias("_w")))
-    key = F.shiftrightunsigned("h", 2) + F.when(F.col("_w") < SHORT_WORDS, F.lit(1 << 62)).otherwise(F.lit(0))
-    rows = rows.withColumn("_key", key)
-    rows = rows.withColumns({"_least": F.least("_key", *(F.lead("_key", k).over(line) for k in range(1, window))),
-                             "before": F.lag("h").over(line), "after": F.lead("h").over(line)})
-    chosen = F.greatest("_least", *(F.lag("_least", k).over(line) for k in range(1, window))) == F.col("_key")
-    return (rows.withColumn("_chosen", chosen | (F.col("_w") >= -(-least_words // (window - 1)))).filter("_chosen")
-            .withColumn("_alone", F.col("_w") >= least_words).select("doc_id", "h", "at", "before", "after", "_alone"))
 
-
-def repeated_runs(docs: DataFrame, least_words: int = 50, window: int = 4) -> DataFrame:
+def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """(doc_id, runs): the line ranges of each document that repeat earlier text and have ``least_words`` or more.
 
-    Earlier means in a document with a smaller doc_id, or further up in the
-    same one. Documents without such a run have no row.
+    Earlier means anywhere in a document with a smaller doc_id, or further up
+    in the same one. Documents without such a run have no row.
     """
     docs = docs.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = cut_lineage(_fingerprints(docs, least_words, window))
-    place = F.struct("at", "before", "after", "_alone")
-    first = cut_lineage(prints.groupBy("h").agg(F.min(F.struct("doc_id", place.alias("p"))).alias("f"),
-                                                F.count(F.lit(1)).alias("_n"))
-                        .filter("_n > 1").select("h", F.col("f.doc_id").alias("source"), F.col("f.p").alias("q")))
-    again = prints.select("doc_id", "h", place.alias("p")).join(narrow(first), "h")
-    own = Window.partitionBy("doc_id", "h").orderBy("p.at")
-    again = again.withColumn("_before", F.lag("p").over(own))
-    again = again.select("doc_id", "p", F.when(F.col("_before").isNull(), F.col("source")).otherwise(F.col("doc_id"))
-                         .alias("source"), F.coalesce("_before", "q").alias("q"))
-    # A line that stands alone in both texts is a passage only if it is long enough itself.
-    matches = cut_lineage(again.filter("(source <> doc_id or q.at < p.at) and "
-                                       "(p._alone or p.before = q.before or p.after = q.after)")
-                          .select("doc_id", "source", F.expr("p.at - q.at").alias("shift")).distinct())
-
-    involved = cut_lineage(matches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct())
-    rows = (docs.join(narrow(involved), "doc_id", "left_semi").select("doc_id", _lines(F.col("text")).alias("_l"))
-            .select("doc_id", F.transform("_l", _hash).alias("h"), F.transform("_l", _words).alias("w")))
-    rows = cut_lineage(rows)
-    pairs = (matches.join(rows, "doc_id")
-             .join(rows.select(F.col("doc_id").alias("source"), F.col("h").alias("sh")), "source"))
-    low = F.greatest(F.col("shift"), F.lit(0))
-    high = F.least(F.size("h"), F.size("sh") + F.col("shift")) - 1
-    same = F.filter(F.sequence(low, high), lambda i: F.get("h", i) == F.get("sh", i - F.col("shift")))
-    return (pairs.filter(high >= low).select("doc_id", _runs(same, F.col("w"), least_words).alias("runs"))
-            .filter(F.size("runs") > 0).groupBy("doc_id")
-            .agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs")))
-
-
-def drop_repeated_lines(docs: DataFrame, least_words: int = 50, window: int = 4) -> DataFrame:
+    passages = cut_lineage(_passages(docs, least_words))
+    known = cut_lineage(passages.groupBy("h").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("_n"))
+                        .filter("_n > 1").select("h", "first"))
+    above = F.lag("at").over(Window.partitionBy("doc_id", "h").orderBy("at"))
+    again = passages.join(narrow(known), "h").withColumn("_above", above).filter("doc_id > first or _above is not null")
+    ranges = F.collect_list(F.struct(F.col("at").alias("from"), (F.col("at") + F.col("lines")).alias("to")))
+    return again.groupBy("doc_id").agg(_joined(F.sort_array(ranges)).alias("runs"))
+
+
+def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text and any others) without later copies of passages, and removed_lines, their line count.
 
     The first occurrence of a passage stays, so a full copy of an earlier
@@ -116,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50, window: int = 4)
     are exact copies under one doc_id fare alike. A column named removed_lines
     is replaced.
     """
-    runs = cut_lineage(repeated_runs(docs, least_words, window).withColumnsRenamed({"doc_id": "_id", "runs": "_runs"}))
+    runs = cut_lineage(repeated_runs(docs, least_words).withColumnsRenamed({"doc_id": "_id", "runs": "_runs"}))
     joined = docs.drop("removed_lines").join(narrow(runs), F.col("doc_id") == F.col("_id"), "left")
     kept = F.filter(_lines(F.col("text")), lambda x, i: ~F.exists("_runs", lambda r: (r["from"] <= i) & (i < r["to"])))
     text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))

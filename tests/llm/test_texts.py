@@ -61,6 +61,21 @@ def test_later_passages_go_and_the_rest_stays(spark):
         texts[0], "".join(c), "Before it. After it.", texts[3], None, "", c[0], "Oh no.\n", "", texts[9], "New start.\n"]
 
 
+def test_a_passage_of_lines_known_from_elsewhere_goes_too(spark):
+    lines = [" ".join(f"p{i}x{j}" for j in range(20)) + ".\n" for i in range(10)]
+    texts = [f"Only here {i}.\n{x}" for i, x in enumerate(lines)] + ["".join(lines)] * 5
+    found = line_dedup.drop_repeated_lines(_docs(spark, [(t, "en", "s") for t in texts])).orderBy("doc_id")
+    assert [r["text"] for r in found.collect()] == [*texts[:11], "", "", "", ""]
+
+
+def test_every_earlier_place_counts(spark):
+    """The pairs of lines of the copied passage all stood together before, each in other surroundings."""
+    lines = [" ".join(f"q{i}x{j}" for j in range(20)) + ".\n" for i in range(6)]
+    texts = ["".join(lines[i:i + 2]) for i in range(5)] + ["".join(lines), "New.\n" + "".join(lines) + "End."]
+    found = line_dedup.drop_repeated_lines(_docs(spark, [(t, "en", "s") for t in texts])).orderBy("doc_id")
+    assert [r["text"] for r in found.collect()] == [*texts[:6], "New.\nEnd."]
+
+
 def test_line_dedup_of_nothing(spark):
     assert line_dedup.drop_repeated_lines(_docs(spark, [("x", "en", "s")]).limit(0)).count() == 0
 
