@@ -14,7 +14,7 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return df.join(named, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _to_roots(labels: DataFrame) -> DataFrame:
+def to_roots(labels: DataFrame) -> DataFrame:
     """Follow labels that are nodes themselves to the end, doubling the distance with each step."""
     while True:
         labels = cut_lineage(labels)
@@ -39,6 +39,6 @@ def components(links: DataFrame) -> DataFrame:
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
         if found is not None and links.isEmpty():
             return found
-        hooks = _to_roots(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")))
+        hooks = to_roots(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")))
         found = hooks if found is None else cut_lineage(_relabel(found, "label", hooks).unionByName(hooks))
         links = _relabel(_relabel(links, "a", hooks), "b", hooks)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.llm import (chat, hash_search, language, line_dedup, mixing, ngram_join, norm_search, packing,
-                            token_files, vector_blocks, warc)
+                            token_files, toxicity, vector_blocks, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def nearest_job(spark: SparkSession, folder: str) -> DataFrame:
 def chat_job(conversations: DataFrame) -> DataFrame:
     """All conversations as chat training texts, read back."""
     return chat.read_back(chat.format_trees(chat.thread_as_tree(conversations)))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is; a fifth of the documents is held out from learning."""
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.predict(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
