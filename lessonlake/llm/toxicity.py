@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lessonlake.llm.tables import slices
 from lessonlake.sources.storage import cut_lineage
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: A subsequence spans at most five letters; each skipped letter costs this factor. The start of a word is a letter too.
 SPAN, SKIP = 5, 0.6
 #: Subsequences are told apart by a hash of so many bits.
@@ -35,7 +35,8 @@ BITS = 18
 POWER = 4
 LONGEST_WORD, END = 24, "\x01"
 SPELT_OUT = re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
-CHUNK = 20_000
+#: So many words or sentences are compared with the landmarks at once.
+CHUNK = 2000
 #: A word is an insult from one of these shares of the strongest landmark's margin on; the documents decide which.
 LEVELS = np.linspace(0.12, 0.3, 10)
 
@@ -169,7 +170,7 @@ def _sentences(docs: DataFrame, kernel: Kernel, map_to: np.ndarray) -> DataFrame
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel, map_to = sent.value
-        for batch in slices(batches, "text", SLICE_BYTES // 4):
+        for batch in slices(batches, "text", SLICE_BYTES // 2):
             at, words, owner = _words(batch.column("text"))
             if len(at):
                 ends = np.array([w == END for w in words])[at]
