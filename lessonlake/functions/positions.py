@@ -67,3 +67,27 @@ def prefix_sums(df: DataFrame, order_col: str, size_col: str, out: str = "offset
         Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_tot")
     return (b.join(offs, "_bkt").withColumn(out, (F.col("_boff") + F.col("_in")).cast("long"))
             .drop("_bkt", "_in", "_boff"))
+
+
+def earlier(df: DataFrame, keys: list[str], order_cols: list, totals: dict[str, tuple],
+            bucket_width: int = 1 << 12) -> DataFrame:
+    """Add running totals over the rows that come before each row of its group.
+
+    ``totals`` maps a new column to (aggregate function, column), for example
+    ``{"n": (F.sum, "one")}``; the function must be ``F.sum``, ``F.min`` or
+    ``F.max``. The first of ``order_cols`` must hold integers: rows are cut
+    into ranges of it, so even a group with most of all rows is spread over
+    many tasks. A total over no rows is 0 for a sum and NULL otherwise.
+    """
+    b = df.withColumn("_bkt", F.floor(F.col(order_cols[0]) / F.lit(bucket_width)))
+    own = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    before = b.groupBy(*keys, "_bkt").agg(*(f(c).alias(f"_all_{out}") for out, (f, c) in totals.items()))
+    before = before.select(*keys, "_bkt", *(f(f"_all_{out}").over(ranges).alias(f"_off_{out}")
+                                            for out, (f, _) in totals.items()))
+    b = b.select("*", *(f(c).over(own).alias(f"_in_{out}") for out, (f, c) in totals.items())).join(
+        before, [*keys, "_bkt"])
+    zero = F.lit(0)
+    both = {F.sum: lambda x, y: F.coalesce(x, zero) + F.coalesce(y, zero), F.min: F.least, F.max: F.greatest}
+    return b.select(*df.columns, *(both[f](F.col(f"_in_{out}"), F.col(f"_off_{out}")).alias(out)
+                                   for out, (f, _) in totals.items()))

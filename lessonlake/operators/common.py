@@ -99,6 +99,8 @@ def status_reason(checks: list[tuple[Column, str]], accepted: str = "accepted",
 # Rows added while a whole command log is applied carry the seq of the command that created them, so a
 # command only sees rows made by commands before it. Stored rows have no such column (always visible).
 CREATED = "_created_seq"
+# Beside a person's instruments: for each, the seq of the command that added it, NULL if it was stored before.
+SKILLED = "_skilled_seq"
 
 
 def tracks_creation(df: DataFrame) -> bool:

@@ -19,7 +19,7 @@ from ..functions.expressions import parse_price_text, price_text_valid, rtrim_bl
 from ..functions.positions import number_in_order, prefix_sums
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
-from .common import CREATED, requests, resolve_names_with, status_reason, tracks_creation, visible_to
+from .common import CREATED, SKILLED, requests, resolve_names_with, status_reason, tracks_creation, visible_to
 from .lookups import resolve_student_by_pin
 
 
@@ -59,8 +59,11 @@ PERSON_LIMITS = {"first_name": 100, "last_name": 100, "street": 100, "city": 100
 PERSON_FIELDS = ["pin", "first_name", "last_name", "street", "zip", "city", "phone", "email"]
 
 
-def _register_people(t: School, action: str, role_col: str) -> WriteResult:
-    r = requests(t, action).select("seq", *PERSON_FIELDS)
+REGISTRATIONS = ("add_student", "add_instructor")
+
+
+def _register_people(t: School, action: str, role_col: str, among_all: bool) -> WriteResult:
+    r = requests(t, *(REGISTRATIONS if among_all else [action])).select("seq", "action", *PERSON_FIELDS)
     missing = F.lit(False)
     for c in PERSON_FIELDS:
         missing = missing | F.col(c).isNull()
@@ -72,7 +75,7 @@ def _register_people(t: School, action: str, role_col: str) -> WriteResult:
     stored = t.person.select(rtrim_blanks("personal_identity_number").alias("_pin")).distinct()
     valid = r.where(F.col("_pre").isNull()).join(stored, "_pin", "left_anti")
     winners = valid.groupBy("_pin").agg(F.min("seq").alias("seq")).withColumn("_win", F.lit(True))
-    r = r.join(winners.select("seq", "_win"), "seq", "left")
+    r = r.where(F.col("action") == action).join(winners.select("seq", "_win"), "seq", "left")
     reason = F.coalesce(F.col("_pre"), F.when(F.col("_win").isNull(), F.lit("duplicate_pin")))
     r = r.withColumn("reason", reason).withColumn("status", F.when(reason.isNull(), "accepted").otherwise("rejected"))
     acc = assign_ids(r.where(F.col("status") == "accepted").select("seq"), "seq",
@@ -89,14 +92,20 @@ def _register_people(t: School, action: str, role_col: str) -> WriteResult:
     return WriteResult(out, appended={"person": new_people})
 
 
-def add_students(t: School) -> WriteResult:
-    """Register new students; refuse incomplete, over-long or already registered identity numbers."""
-    return _register_people(t, "add_student", "student_id")
+def add_students(t: School, among_all: bool = False) -> WriteResult:
+    """Register new students; refuse incomplete, over-long or already registered identity numbers.
+
+    With ``among_all``, an earlier registration of an instructor counts too.
+    """
+    return _register_people(t, "add_student", "student_id", among_all)
+
 
+def add_instructors(t: School, among_all: bool = False) -> WriteResult:
+    """Register new instructors; refuse incomplete, over-long or already registered identity numbers.
 
-def add_instructors(t: School) -> WriteResult:
-    """Register new instructors; refuse incomplete, over-long or already registered identity numbers."""
-    return _register_people(t, "add_instructor", "instructor_id")
+    With ``among_all``, an earlier registration of a student counts too.
+    """
+    return _register_people(t, "add_instructor", "instructor_id", among_all)
 
 
 def _name_role_counts(people: DataFrame, role_col: str) -> DataFrame:
@@ -179,11 +188,13 @@ def add_instructor_instruments(t: School) -> WriteResult:
         "_p", "instrument_id"))
     extra = adds.groupBy("instructor_id").agg(F.sort_array(F.collect_list(F.struct("seq", "_p", "instrument_id")))
                                               .alias("_new"))
+    stored_ids = F.coalesce("instrument_ids", F.array().cast("array<bigint>"))
     person = (t.person.join(extra, "instructor_id", "left")
+              .withColumn(SKILLED, F.concat(F.transform(stored_ids, lambda _: F.lit(None).cast("long")), F.coalesce(
+                  F.transform("_new", lambda s: s["seq"]), F.array().cast("array<bigint>"))))
               .withColumn("instrument_ids", F.when(F.col("_new").isNull(), F.col("instrument_ids")).otherwise(
-                  F.concat(F.coalesce("instrument_ids", F.array().cast("array<bigint>")),
-                           F.transform("_new", lambda s: s["instrument_id"]))))
-              .drop("_new").select(*t.person.columns))
+                  F.concat(stored_ids, F.transform("_new", lambda s: s["instrument_id"]))))
+              .drop("_new").select(*t.person.columns, SKILLED))
     return WriteResult(out, tables={"person": person})
 
 
@@ -393,11 +404,15 @@ def book_ensembles(t: School, enforce_capacity: bool = False) -> WriteResult:
 
 
 def return_instruments(t: School) -> WriteResult:
-    """Close open rentals from return commands; the merged rentals table carries the new return times."""
+    """Close open rentals from return commands; the merged rentals table carries the new return times.
+
+    A rental that carries the command that made it is known to later commands only.
+    """
     r = requests(t, "return_instrument").select("seq", "received_at", "rental_id")
-    rent = t.rentals.select(F.col("id").alias("rental_id"), "time_of_rent", F.col("return_time").alias("_stored"),
-                            F.lit(True).alias("_known"))
-    r = r.join(rent, "rental_id", "left")
+    made = F.col(CREATED) if tracks_creation(t.rentals) else F.lit(None).cast("long")
+    rent = t.rentals.select(F.col("id").alias("_id"), "time_of_rent", F.col("return_time").alias("_stored"),
+                            F.lit(True).alias("_known"), F.coalesce(made, F.lit(-1)).alias("_made"))
+    r = r.join(rent, (F.col("rental_id") == F.col("_id")) & (F.col("_made") < F.col("seq")), "left").drop("_id", "_made")
     cand = r.where(F.col("_known") & F.col("_stored").isNull() & (F.col("received_at") >= F.col("time_of_rent")))
     first = cand.groupBy("rental_id").agg(F.min("seq").alias("_acc"))
     r = r.join(first, "rental_id", "left")

@@ -16,9 +16,9 @@ from ..functions.expressions import overlaps
 from ..functions.intervals import with_buckets
 from ..functions.positions import number_within_groups
 from ..sources.tables import School
-from .common import CREATED, dimension, requests, resolve_names_with, settings_row, tracks_creation, ts_lit, visible_to
+from .common import CREATED, SKILLED, dimension, requests, resolve_names_with, settings_row, tracks_creation, ts_lit, visible_to
 
-SEED = 1351
+SEED = 77
 PROBES = 8
 # Width of the time buckets that pair requested slots with busy sessions (sessions last 30-120 minutes).
 BUSY_BUCKET_HOURS = 4
@@ -113,14 +113,26 @@ def with_settings(t: School) -> DataFrame:
 
 
 def teachers(t: School) -> DataFrame:
-    """(instrument_id, instructor_id) for every instrument listed by a person with an instructor id."""
-    return (t.person.where(F.col("instructor_id").isNotNull())
-            .select("instructor_id", F.explode("instrument_ids").alias("instrument_id"))
-            .where(F.col("instrument_id").isNotNull()).distinct())
+    """(instrument_id, instructor_id) for every instrument listed by a person with an instructor id.
+
+    While a command log is applied, ``since`` is the command that added the
+    skill (-1 if it was stored before); it counts only for later commands.
+    """
+    p = t.person.where(F.col("instructor_id").isNotNull())
+    if SKILLED not in t.person.columns:
+        return (p.select("instructor_id", F.explode("instrument_ids").alias("instrument_id"))
+                .where(F.col("instrument_id").isNotNull()).distinct())
+    skills = p.select("instructor_id", F.explode(F.arrays_zip("instrument_ids", SKILLED)).alias("_s"))
+    return (skills.where(F.col("_s.instrument_ids").isNotNull())
+            .groupBy(F.col("_s.instrument_ids").alias("instrument_id"), "instructor_id")
+            .agg(F.min(F.coalesce(F.col(f"_s.{SKILLED}"), F.lit(-1))).alias("since")))
 
 
 def all_instructors(t: School) -> DataFrame:
-    return t.person.where(F.col("instructor_id").isNotNull()).select("instructor_id").distinct()
+    p = t.person.where(F.col("instructor_id").isNotNull())
+    if not tracks_creation(t.person):
+        return p.select("instructor_id").distinct()
+    return p.groupBy("instructor_id").agg(F.min(F.coalesce(CREATED, F.lit(-1))).alias("since"))
 
 
 def busy_intervals(t: School, slots: DataFrame | None = None) -> DataFrame:
@@ -146,10 +158,25 @@ def busy_intervals(t: School, slots: DataFrame | None = None) -> DataFrame:
 
 def numbered_pool(pool: DataFrame, key_cols: list[str], member: str) -> DataFrame:
     """The pool's distinct members numbered 0..n-1 per key (``_pos``), with the pool size ``_n``."""
-    return number_within_groups(pool.select(*key_cols, member).distinct(), key_cols, [member],
+    since = [c for c in ("since",) if c in pool.columns]
+    return number_within_groups(pool.select(*key_cols, member, *since).distinct(), key_cols, [member],
                                 out="_pos", size_out="_n")
 
 
+def _not_busy(cands: DataFrame, busy: DataFrame, member: str, start: str, end: str) -> DataFrame:
+    """The candidates (distinct rows) none of whose member's busy intervals overlaps their slot.
+
+    Candidates and busy intervals meet on (member, time bucket) in one left
+    join with the exact overlap test.
+    """
+    c = with_buckets(cands, start, end, BUSY_BUCKET_HOURS, "_bucket")
+    b = with_buckets(busy.select(member, "b_start", "b_end").withColumn("_busy", F.lit(1)), "b_start", "b_end",
+                     BUSY_BUCKET_HOURS, "_bucket")
+    cond = ((c[member] == b[member]) & (c["_bucket"] == b["_bucket"]) & overlaps(c[start], c[end], b["b_start"], b["b_end"]))
+    return (c.join(b, cond, "left").groupBy(*(c[x] for x in cands.columns)).agg(F.max(b["_busy"]).alias("_hit"))
+            .where(F.col("_hit").isNull()).drop("_hit"))
+
+
 def pick_from_pool(reqs: DataFrame, pool: DataFrame, key_cols: list[str], member: str, out: str,
                    busy: DataFrame | None = None, seed: int = SEED, probes: int = PROBES,
                    slot_start: str = "slot_start", slot_end: str = "slot_end",
@@ -157,52 +184,51 @@ def pick_from_pool(reqs: DataFrame, pool: DataFrame, key_cols: list[str], member
     """Pick one ``member`` of the request's pool (rows of ``pool`` with equal ``key_cols``) per request.
 
     With ``busy`` intervals (member, b_start, b_end), a member is eligible
-    only if none overlaps the request's slot. The pick is exact without
-    pairing every request with every member: each request first probes
-    ``probes`` hashed positions of its numbered pool and keeps the first
-    eligible one; only requests whose probes all fail are compared with the
-    whole pool. Adds ``out`` (NULL when no member is eligible); one row per
-    request, keyed by ``seq``.
+    only if none overlaps the request's slot, and members with ``since`` only
+    for requests after it. The pick is exact without pairing requests with
+    members: each request first probes ``probes`` hashed positions of its
+    numbered pool and keeps the first eligible one. Where all probes fail, the
+    free members are found once per distinct slot, however many requests ask
+    for it, and dealt to those requests by a hash. Adds ``out`` (NULL when no
+    member is eligible); one row per request, keyed by ``seq``.
     """
     if numbered is None:
         numbered = numbered_pool(pool, key_cols, member)
     # One row per pool key: the keys are dimension ids (or a single constant), a bounded set.
     sizes = F.broadcast(numbered.select(*key_cols, "_n").distinct())
-    base = reqs.select("seq", *key_cols, *([slot_start, slot_end] if busy is not None else []))
+    if busy is None:
+        base = reqs.select("seq", *key_cols).join(sizes, key_cols)
+        picks = base.withColumn("_pos", F.pmod(stable_rank_key(seed, "seq"), F.col("_n"))).join(
+            numbered.drop("_n"), [*key_cols, "_pos"]).select("seq", F.col(member).alias(out))
+        return reqs.join(picks, "seq", "left")
+
+    dated = "since" in numbered.columns
+    base = reqs.select("seq", *key_cols, slot_start, slot_end)
     probe = (base.join(sizes, key_cols, "inner")
              .withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(probes - 1))))
              .withColumn("_pos", F.pmod(stable_rank_key(seed, "seq", "_j"), F.col("_n")))
              .join(numbered.drop("_n"), key_cols + ["_pos"], "inner"))
+    if dated:
+        probe = probe.where(F.col("since") < F.col("seq"))
+    probe = probe.groupBy("seq", member, slot_start, slot_end).agg(F.min("_j").alias("_j"))
+    first = _not_busy(probe, busy, member, slot_start, slot_end).groupBy("seq").agg(F.min_by(member, "_j").alias(out))
 
-    def best_free(cands: DataFrame, rank: str) -> DataFrame:
-        """(seq, out): per request the eligible candidate with the smallest ``rank``.
-
-        Candidates and busy intervals meet on (member, time bucket) in one left
-        join with the exact overlap test; a candidate is free when no busy
-        interval matched in any of its buckets.
-        """
-        if busy is None:
-            return cands.groupBy("seq").agg(F.min_by(member, rank).alias(out))
-        c = with_buckets(cands.select("seq", member, rank, slot_start, slot_end), slot_start, slot_end,
-                         BUSY_BUCKET_HOURS, "_bucket")
-        b = with_buckets(busy.select(member, "b_start", "b_end").withColumn("_busy", F.lit(1)), "b_start", "b_end",
-                         BUSY_BUCKET_HOURS, "_bucket")
-        cond = ((c[member] == b[member]) & (c["_bucket"] == b["_bucket"])
-                & overlaps(c[slot_start], c[slot_end], b["b_start"], b["b_end"]))
-        hits = (c.join(b, cond, "left").groupBy(c["seq"], c[member], c[rank])
-                .agg(F.max(b["_busy"]).alias("_hit")))
-        return hits.where(F.col("_hit").isNull()).groupBy("seq").agg(F.min_by(member, rank).alias(out))
-
-    first = best_free(probe, "_j")
     rest = base.join(first, "seq", "left_anti")
-    # Requests whose probes all failed meet every position of their pool; joining on (key, position)
-    # spreads even a single-key pool over all partitions.
-    full = (rest.join(sizes, key_cols, "inner")
-            .withColumn("_pos", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-            .join(numbered.drop("_n"), key_cols + ["_pos"], "inner").drop("_pos", "_n")
-            .withColumn("_rank", stable_rank_key(seed, "seq", member)))
-    second = best_free(full, "_rank")
+    slot = [*key_cols, slot_start, slot_end]
+    # Slots and members meet on (key, position), which spreads even a single-key pool over all partitions.
+    members = (rest.select(slot).distinct().join(sizes, key_cols)
+               .withColumn("_pos", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+               .join(numbered.drop("_n"), key_cols + ["_pos"]).drop("_pos", "_n"))
+    free = _not_busy(members, busy, member, slot_start, slot_end)
+    lasting = number_within_groups(free.where(F.col("since") < 0) if dated else free, slot, [member], out="_pos", size_out="_n")
+    second = (rest.join(lasting.select(*slot, "_n").distinct(), slot)
+              .withColumn("_pos", F.pmod(stable_rank_key(seed, "seq"), F.col("_n")))
+              .join(lasting.drop("_n"), [*slot, "_pos"]).select("seq", F.col(member).alias(out)))
     picks = first.unionByName(second)
+    if dated:  # members that joined the pool during the batch
+        late = (rest.join(second, "seq", "left_anti").join(free.where(F.col("since") >= 0), slot)
+                .where(F.col("since") < F.col("seq")).groupBy("seq").agg(F.min(member).alias(out)))
+        picks = picks.unionByName(late)
     return reqs.join(picks, "seq", "left")
 
 

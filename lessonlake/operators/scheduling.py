@@ -3,20 +3,22 @@
 Commands of one batch compete for instructors. The assignment runs in
 rounds: every pending command proposes the instructor its seeded hash
 prefers among those still free for its slot (stored sessions and the
-sessions accepted in earlier rounds count as busy). Per instructor, the
-proposals are ordered by start and chained into clusters of overlapping
-slots; the first slot of every cluster is accepted, so accepted sessions
-never overlap. A command is refused ``no_instructor`` only when every
-qualified instructor is busy in its slot. Rounds go on until every command
-is decided.
+sessions accepted in earlier rounds count as busy). Of each instructor's
+proposals a largest set without overlaps is accepted: always the slot that
+ends first among those still possible. That choice is a chain of slots, which
+is followed by pointer jumping, so its length costs only its logarithm in
+steps. A command is refused ``no_instructor`` only when every qualified
+instructor is busy in its slot. Rounds go on until every command is decided.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import parse_time_text
+from ..functions.intervals import hour_bucket
+from ..functions.positions import earlier
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
 from .common import CREATED, dimension, requests, resolve_names_with
@@ -27,12 +29,42 @@ from .lookups import (all_instructors, busy_intervals, numbered_pool, pick_from_
 SCHEDULE_COLUMNS = ["seq", "status", "reason", "session_id", "instructor_id", "start_time", "end_time"]
 
 
+def _first_to_end(picks: DataFrame) -> DataFrame:
+    """(seq) of the slots of each instructor that are taken by always choosing the next one to end.
+
+    ``picks`` has seq, instructor_id, slot_start and slot_end. A slot's
+    successor is the first to end among those that start after it; following
+    the successors from the first slot of all gives the choice. The distance
+    followed doubles with each step.
+    """
+    lo, hi = F.least("slot_start", "slot_end"), F.greatest("slot_start", "slot_end")
+    slots = picks.select("seq", "instructor_id", lo.alias("lo"), hi.alias("hi"))
+    # Walking back in time, a slot's successor is the first to end so far. A slot without length also excludes
+    # those that start with it, so it looks (0) before they are added (1); all others look afterwards (2).
+    added = slots.select("instructor_id", F.col("lo").alias("at"), F.lit(1).alias("turn"), F.lit(None).cast("long").alias("seq"),
+                         F.struct("hi", "lo", F.col("seq").alias("next")).alias("slot"))
+    looks = slots.select("instructor_id", F.col("hi").alias("at"), F.when(F.col("lo") == F.col("hi"), 0).otherwise(2)
+                         .alias("turn"), "seq", F.lit(None).cast(added.schema["slot"].dataType).alias("slot"))
+    both = added.unionByName(looks).withColumn("back", -hour_bucket("at", 1))
+    found = earlier(both, ["instructor_id"], ["back", F.desc("at"), "turn", "seq"], {"first": (F.min, "slot")}, 24 * 7)
+    hops = cut_lineage(found.where(F.col("seq").isNotNull() & F.col("first").isNotNull())
+                       .select("seq", F.col("first.next").alias("next")))
+    taken = cut_lineage(slots.groupBy("instructor_id").agg(F.min(F.struct("hi", "lo", "seq")).alias("_s"))
+                        .select(F.col("_s.seq").alias("seq")))
+    while True:
+        further = cut_lineage(taken.join(hops, "seq").select(F.col("next").alias("seq")))
+        if further.isEmpty():
+            return taken
+        taken = taken.unionByName(further)
+        hops = cut_lineage(hops.join(hops.toDF("next", "_after"), "next").select("seq", F.col("_after").alias("next")))
+
+
 def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str) -> DataFrame:
     """Assign non-overlapping instructors to (seq, key, slot_start, slot_end) commands.
 
     Returns (seq, instructor_id, outcome) with outcome ``accepted`` or
-    ``no_instructor``. Every round accepts at least the earliest slot of each
-    instructor that was picked, so the rounds end with all commands decided.
+    ``no_instructor``. Every round accepts a slot of each instructor that was
+    picked, so the rounds end with all commands decided.
     """
     pending = cut_lineage(reqs.select("seq", key, "slot_start", "slot_end"))
     busy = cut_lineage(busy_intervals(t, pending))
@@ -40,28 +72,19 @@ def assign_instructors(t: School, reqs: DataFrame, pool: DataFrame, key: str) ->
     accepted = t.spark.createDataFrame([], "seq long, instructor_id long, slot_start timestamp_ntz, "
                                            "slot_end timestamp_ntz")
     refused = t.spark.createDataFrame([], "seq long")
-    while True:
+    while not pending.isEmpty():
         busy_all = busy.unionByName(accepted.select("instructor_id", F.col("slot_start").alias("b_start"),
                                                     F.col("slot_end").alias("b_end")))
-        picks = pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all,
-                               numbered=numbered)
-        # Commands without a free instructor stand alone instead of meeting in one group.
-        w = (Window.partitionBy(F.coalesce("instructor_id", -F.col("seq") - 1)).orderBy("slot_start", "slot_end", "seq")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        prev_end, prev_start = F.max("slot_end").over(w), F.max("slot_start").over(w)
-        # Equal starts overlap even when a slot has no length.
-        apart = (F.col("slot_start") >= prev_end) & (F.col("slot_start") > prev_start)
-        picks = cut_lineage(picks.withColumn("_first", F.col("instructor_id").isNotNull() & (prev_end.isNull() | apart)))
+        picks = cut_lineage(pick_from_pool(pending, pool, [key], "instructor_id", "instructor_id", busy=busy_all,
+                                           numbered=numbered))
         refused = refused.unionByName(picks.where(F.col("instructor_id").isNull()).select("seq"))
-        accepted = accepted.unionByName(picks.where("_first").select("seq", "instructor_id", "slot_start", "slot_end"))
-        pending = picks.where(F.col("instructor_id").isNotNull() & ~F.col("_first")).select(
-            "seq", key, "slot_start", "slot_end")
-        if pending.isEmpty():
-            break
-    out = (accepted.select("seq", "instructor_id", F.lit("accepted").alias("outcome"))
-           .unionByName(refused.select("seq", F.lit(None).cast("long").alias("instructor_id"),
-                                       F.lit("no_instructor").alias("outcome"))))
-    return out
+        picks = picks.where(F.col("instructor_id").isNotNull())
+        chosen = _first_to_end(picks)
+        accepted = accepted.unionByName(picks.join(chosen, "seq", "left_semi").select(accepted.columns))
+        pending = cut_lineage(picks.join(chosen, "seq", "left_anti").select(pending.columns))
+    return (accepted.select("seq", "instructor_id", F.lit("accepted").alias("outcome"))
+            .unionByName(refused.select("seq", F.lit(None).cast("long").alias("instructor_id"),
+                                        F.lit("no_instructor").alias("outcome"))))
 
 
 def _course_type_id(t: School, name: str) -> DataFrame:
