@@ -321,22 +321,26 @@ def add_stock(t: School) -> WriteResult:
     return WriteResult(out, appended={"rentable_instrument": items})
 
 
-def discover_siblings(t: School) -> WriteResult:
+def discover_siblings(t: School, new_students: DataFrame | None = None) -> WriteResult:
     """New sibling pairs: different students sharing last name, street, zip and city exactly.
 
     The self join is on the four household columns; a very large household
     (a placeholder address) is one hot join key, which adaptive execution
     splits. Pairs already stored as (smaller, larger) are skipped, so a
-    rerun after appending finds nothing.
+    rerun after appending finds nothing. With ``new_students`` (rows of the
+    person table) only pairs with one of them are looked for: other
+    households are not paired at all.
     """
     keys = ["last_name", "street", "zip", "city"]
     s = t.person.where(F.col("student_id").isNotNull())
     for k in keys:
         s = s.where(F.col(k).isNotNull())
     s = s.select(*keys, "student_id").distinct()
-    a = s.withColumnRenamed("student_id", "sibling_1")
-    b = s.withColumnRenamed("student_id", "sibling_2")
-    pairs = (a.join(b, keys).where(F.col("sibling_1") < F.col("sibling_2")).select("sibling_1", "sibling_2")
+    asked = s if new_students is None else new_students.select(*keys, "student_id").distinct()
+    a = asked.withColumnRenamed("student_id", "_a")
+    b = s.withColumnRenamed("student_id", "_b")
+    one_way = F.col("_a") < F.col("_b") if new_students is None else F.col("_a") != F.col("_b")
+    pairs = (a.join(b, keys).where(one_way).select(F.least("_a", "_b").alias("sibling_1"), F.greatest("_a", "_b").alias("sibling_2"))
              .distinct())
     new = pairs.join(t.sibling, ["sibling_1", "sibling_2"], "left_anti")
     return WriteResult(new, appended={"sibling": new})

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ..operators.common import requests
 from ..operators import analytics, billing, ingest, integrity, lookups, pricing, rentals, reports, requestlog, scheduling, timetable
 from ..sources import storage
 from ..streaming import commands
 from . import nightly, process_log, sql_surface, stored
-from ..sources.tables import SCHEMAS, School
+from .store import Store
+from ..sources.tables import School
 
 # Standard parameters: the export moment of the data, the report year, the
 # workload threshold and the report month.
@@ -203,68 +203,49 @@ def blocked_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.blocked_deletes(_t(spark, data_dir), _everyone(spark, data_dir))
 
 
-def _write_result(spark: SparkSession, label: str, res, t: School | None = None) -> DataFrame:
-    """Store a write job's new rows or table versions and its quarantine in a fresh run folder; return the outcome.
-
-    The quarantine holds the refused commands as received, with the outcome's status and reason.
-    """
-    run = storage.new_run_dir(spark, label)
-    for name, df in {**res.appended, **res.tables}.items():
-        df.select(*SCHEMAS[name].names).write.mode("error").parquet(f"{run}/{name}")
-    if t is not None and "status" in res.outcome.columns:
-        refused = res.outcome.where(F.col("status") == "rejected").select("seq", "status", "reason")
-        (refused.join(requests(t), "seq", "inner").write.mode("error").parquet(f"{run}/quarantine"))
-    return res.outcome
+def _apply(spark: SparkSession, data_dir: str, name: str, job) -> DataFrame:
+    """Run a write job on the exported tables and append what it adds in a store of its own; return the outcome."""
+    return Store(spark, data_dir, storage.new_run_dir(spark, name)).apply(name, job)
 
 
 def add_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_students", ingest.add_students(t), t)
+    return _apply(spark, data_dir, "add_students", ingest.add_students)
 
 
 def add_instructors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_instructors", ingest.add_instructors(t), t)
+    return _apply(spark, data_dir, "add_instructors", ingest.add_instructors)
 
 
 def add_instructor_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_instructor_instruments", ingest.add_instructor_instruments(t), t)
+    return _apply(spark, data_dir, "add_instructor_instruments", ingest.add_instructor_instruments)
 
 
 def link_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "link_contacts", ingest.link_contacts(t), t)
+    return _apply(spark, data_dir, "link_contacts", ingest.link_contacts)
 
 
 def add_default_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_default_prices", ingest.add_default_prices(t), t)
+    return _apply(spark, data_dir, "add_default_prices", ingest.add_default_prices)
 
 
 def add_skill_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_skill_prices", ingest.add_skill_prices(t), t)
+    return _apply(spark, data_dir, "add_skill_prices", ingest.add_skill_prices)
 
 
 def add_instrument_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_instrument_prices", ingest.add_instrument_prices(t), t)
+    return _apply(spark, data_dir, "add_instrument_prices", ingest.add_instrument_prices)
 
 
 def add_rental_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_rental_prices", ingest.add_rental_prices(t), t)
+    return _apply(spark, data_dir, "add_rental_prices", ingest.add_rental_prices)
 
 
 def add_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "add_stock", ingest.add_stock(t), t)
+    return _apply(spark, data_dir, "add_stock", ingest.add_stock)
 
 
 def discover_siblings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "discover_siblings", ingest.discover_siblings(t), t)
+    return _apply(spark, data_dir, "discover_siblings", ingest.discover_siblings)
 
 
 def household_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,23 +253,19 @@ def household_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "book_group_lessons", ingest.book_group_lessons(t), t)
+    return _apply(spark, data_dir, "book_group_lessons", ingest.book_group_lessons)
 
 
 def book_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "book_ensembles", ingest.book_ensembles(t), t)
+    return _apply(spark, data_dir, "book_ensembles", ingest.book_ensembles)
 
 
 def return_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "return_instruments", ingest.return_instruments(t), t)
+    return _apply(spark, data_dir, "return_instruments", ingest.return_instruments)
 
 
 def rent_instruments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "rent_instruments", rentals.rent_instruments(t), t)
+    return _apply(spark, data_dir, "rent_instruments", rentals.rent_instruments)
 
 
 def rental_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,18 +281,15 @@ def rental_charges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_individual_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "book_individual_lessons", scheduling.book_individual_lessons(t), t)
+    return _apply(spark, data_dir, "book_individual_lessons", scheduling.book_individual_lessons)
 
 
 def schedule_group_lessons_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "schedule_group_lessons", scheduling.schedule_group_lessons(t), t)
+    return _apply(spark, data_dir, "schedule_group_lessons", scheduling.schedule_group_lessons)
 
 
 def schedule_ensembles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return _write_result(spark, "schedule_ensembles", scheduling.schedule_ensembles(t), t)
+    return _apply(spark, data_dir, "schedule_ensembles", scheduling.schedule_ensembles)
 
 
 # Discount rate, invoice month and pay rates per course type used by the billing jobs.
@@ -488,7 +462,7 @@ def instructor_schedule_gaps_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reassign_instructors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_result(spark, "reassign_instructors", timetable.reassign_instructors(_t(spark, data_dir), AS_OF))
+    return _apply(spark, data_dir, "reassign_instructors", lambda t: timetable.reassign_instructors(t, AS_OF))
 
 
 def student_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
