@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import add_months_keep_time, rtrim_blanks
 from ..functions.intervals import hour_bucket, overlapping_pairs
+from ..sources.storage import cut_lineage
 from ..sources.tables import School
 from .common import dimension, settings_row
 from .pricing import unpriced_sessions
@@ -46,27 +47,34 @@ UNIQUE_RULES = [
 ]
 
 
-def check_unique(t: School) -> DataFrame:
-    """Key values held by two or more rows, per declared key; keys with a NULL part never count.
-
-    Each table is scanned once: every row emits one (rule, key text) entry
-    per declared key of its table, and a single aggregation counts them all.
-    """
+def _key_entries(t: School, with_text: bool) -> DataFrame:
+    """(table, rule, hash[, key]) for every complete key value of every row; each table is scanned once."""
     by_table: dict[str, list[list[str]]] = {}
     for table, cols in UNIQUE_RULES:
         by_table.setdefault(table, []).append(cols)
-    parts = []
+    found = []
     for table, rules in by_table.items():
         entries = []
         for cols in rules:
-            parts_ = [rtrim_blanks(c) if c == "personal_identity_number" else F.col(c) for c in cols]
-            complete = reduce(lambda x, y: x & y, [c.isNotNull() for c in parts_])
-            entries.append(F.when(complete, F.struct(F.lit(",".join(cols)).alias("rule"),
-                                                     key_of(*parts_).alias("key"))))
-        x = t.table(table).select(F.explode(F.array(*entries)).alias("_e")).where(F.col("_e").isNotNull())
-        parts.append(x.select(F.lit(table).alias("table"), F.col("_e.rule").alias("rule"), F.col("_e.key").alias("key")))
-    return (_union(parts).groupBy("table", "rule", "key").agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1))
+            parts = [rtrim_blanks(c) if c == "personal_identity_number" else F.col(c) for c in cols]
+            complete = reduce(lambda x, y: x & y, [c.isNotNull() for c in parts])
+            text = [key_of(*parts).alias("key")] if with_text else []
+            entries.append(F.when(complete, F.struct(F.lit(",".join(cols)).alias("rule"), F.xxhash64(*parts).alias("hash"),
+                                                     *text)))
+        found.append(t.table(table).select(F.lit(table).alias("table"), F.inline(F.array_compact(F.array(*entries)))))
+    return _union(found)
+
+
+def check_unique(t: School) -> DataFrame:
+    """Key values held by two or more rows, per declared key; keys with a NULL part never count.
+
+    Nearly all keys are unique, so a first pass counts only their hashes. Key
+    texts are made, sent and counted only for the hashes that repeat.
+    """
+    repeated = cut_lineage(_key_entries(t, False).groupBy("table", "rule", "hash").agg(F.count(F.lit(1)).alias("n"))
+                           .where(F.col("n") > 1).drop("n"))
+    return (_key_entries(t, True).join(repeated, ["table", "rule", "hash"], "left_semi").groupBy("table", "rule", "key")
+            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
 
 
 def _kind_is(*kinds):
