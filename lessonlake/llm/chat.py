@@ -107,6 +107,6 @@ def read_back(formatted: DataFrame) -> DataFrame:
         read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""))
     learnt = read_loss(F.col("formatted"), F.col("loss"))
     return formatted.select(
-        F.col("tree_id").alias("conv_id"), F.size(read_turns(F.col("formatted"))).alias("n_turns"),
+        F.col("tree_id").alias("conv_id"), F.size(read_turns(F.col("formatted"))).cast("long").alias("n_turns"),
         F.sha2(text, 256).alias("turns_sha256"), F.length(learnt).cast("long").alias("loss_chars"),
         F.sha2(learnt, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lessonlake.llm.tables import narrow
 from lessonlake.sources.storage import cut_lineage
 
-LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?] )"
+#: Blank lines belong to the line before them, so they are no words of a passage.
+LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?] )(?!\s{0,9}\n)"
 
 
 def _lines(text: Column) -> Column:

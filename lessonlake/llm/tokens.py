@@ -47,12 +47,13 @@ class Encoder:
 
     A byte-level pre-tokenizer always starts a new piece at the last space
     before a visible character, so a text may be cut there and the parts
-    encoded on their own. Strings of special tokens count as ordinary text.
+    encoded on their own. A text that holds the string of a special token, which
+    may have spaces around it, goes to the library as a whole.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = _tokenizer(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
         # The 256 characters that stand for bytes, read from the pre-tokenizer itself.
@@ -103,6 +104,8 @@ class Encoder:
         """Ids of one text as 32-bit integers; a null or empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         if len(self.codes) > MEMORY_WORDS:
             self._forget()
         first, *words = text.split(" ")

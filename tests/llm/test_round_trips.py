@@ -13,14 +13,13 @@ from tokenizers import Tokenizer
 from lessonlake.llm import chat, packing, token_files, warc
 from lessonlake.llm.tokens import Encoder, tokenizer_spec
 
-TEXTS = [None, "", "a", "Two  words \n and\ttabs ", "é ü 中文 ١٢ don't", "<|endoftext|> x", "word " * 5000, "same", "same",
+TEXTS = [None, "", "a", "Two  words \n and\ttabs ", "é ü 中文 ١٢ don't", "<|endoftext|> x", "a <|endoftext|>b <|endoftext", "word " * 5000, "same", "same",
          " lead", "x\x1c y", "\n\n a\n \nb"]
 
 
 @pytest.fixture(scope="module")
 def plain():
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
     return lambda text: found.encode(text or "", add_special_tokens=False).ids
 
 
@@ -145,7 +144,9 @@ def test_chat_texts_read_back(spark):
     rows = [(c, t, "assistant" if t % 2 else "user", ODD[(c + t) % len(ODD)]) for c in range(10) for t in range(1 + c)]
     rows += [(50, None, None, "last"), (50, 1, "assistant", "same"), (50, 1, "assistant", "same")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {r["conv_id"]: r for r in chat.read_back(chat.format_trees(chat.thread_as_tree(table))).collect()}
+    back = chat.read_back(chat.format_trees(chat.thread_as_tree(table)))
+    assert dict(back.dtypes)["n_turns"] == "bigint"
+    found = {r["conv_id"]: r for r in back.collect()}
     for conv in {r[0] for r in rows}:
         own = sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] is None, r[1]))
         whole = "".join(f"{r or ''}\n{x or ''}\n" for _, _, r, x in own)

@@ -76,6 +76,15 @@ def test_every_earlier_place_counts(spark):
     assert [r["text"] for r in found.collect()] == [*texts[:6], "New.\nEnd."]
 
 
+def test_blank_lines_are_no_words(spark):
+    """26 words with many blank lines between them are no long passage; 64 words with blank lines are."""
+    short = "".join(f"word{i} other{i}.\n\n \n\n" for i in range(13))
+    long = "\n\n".join(_passage("a"))
+    texts = [short, "New.\n" + short, "One.\n" + "\n" * 60 + "Two.", long, "New.\n" + long + "End."]
+    found = line_dedup.drop_repeated_lines(_docs(spark, [(t, "en", "s") for t in texts])).orderBy("doc_id")
+    assert [r["text"] for r in found.collect()] == [*texts[:4], "New.\nEnd."]
+
+
 def test_line_dedup_of_nothing(spark):
     assert line_dedup.drop_repeated_lines(_docs(spark, [("x", "en", "s")]).limit(0)).count() == 0
 
