@@ -1,8 +1,12 @@
-"""Removal of passages that repeat earlier text, by the hashes of short runs of lines.
-
-A line here ends at a line break or after a sentence. Every run of lines that
-is just long enough to count is hashed. Where the same hash stood earlier, in
-any place, its lines are deleted; a longer copy is covered by such runs.
+"""Removal of passages that repeat earlier text, by winnowing over the hashes of lines.
+
+A line here ends at a line break or after a sentence. A window is a run of
+lines that is just long enough to count as a passage, and its fingerprint is
+the line with the smallest hash. Equal windows have equal fingerprints, so a
+repeated passage always shares one with its earlier copy. Fingerprints are
+joined over all documents; around those that stand in several places, the
+match is extended both ways, window by window, as far as the lines agree with
+any earlier place. What agrees is deleted.
 """
 
 from __future__ import annotations
@@ -32,12 +36,14 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _passages(docs: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, at, lines, h): from each line on, and up to each line, the fewest lines that have ``least_words``.
+def _windows(docs: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, at, lines, h, mark, place): from each line on, and up to each line, the fewest lines with ``least_words``.
 
-    Both are needed: the first kind alone would leave the last lines of a run
-    uncovered. Which lines they are depends on their text only, so equal runs
-    hold equal passages.
+    ``h`` is the hash of all lines of the window, ``mark`` the smallest hash of
+    a line in it, and ``place`` tells where that line stands. Both kinds are
+    needed: the first alone would leave the last lines of a run uncovered.
+    Which lines they are depends on their text only, so equal runs hold equal
+    windows.
     """
     rows = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "_l"))
             .select("doc_id", "at", _hash(F.col("_l")).alias("h"), _words(F.col("_l")).alias("_w")))
@@ -50,13 +56,16 @@ def _passages(docs: DataFrame, least_words: int) -> DataFrame:
     rows = rows.withColumns({"_on": F.collect_list("h").over(on), "_on_words": F.sum("_w").over(on)})
     rows = rows.withColumns({"_back": F.collect_list("h").over(back), "_back_words": F.sum("_w").over(back)})
 
-    def passage(hashes: str, at: Column, wanted: Column) -> Column:
-        return F.when(wanted, F.struct(at.cast("int").alias("at"), F.size(hashes).alias("lines"), F.xxhash64(hashes).alias("h")))
+    def window(hashes: str, at: Column, wanted: Column) -> Column:
+        return F.when(wanted, F.struct(at.cast("int").alias("at"), F.col(hashes).alias("hashes")))
 
     # Without its last line the second kind is still long enough, or it is the first kind of its first line.
-    both = F.array(passage("_on", F.col("at"), F.col("_on_words") >= least_words),
-                   passage("_back", F.col("at") - F.size("_back") + 1, F.col("_back_words") - F.col("_w") >= least_words))
-    return rows.select("doc_id", F.explode(F.array_compact(both)).alias("p")).select("doc_id", "p.*")
+    both = F.array(window("_on", F.col("at"), F.col("_on_words") >= least_words),
+                   window("_back", F.col("at") - F.size("_back") + 1, F.col("_back_words") - F.col("_w") >= least_words))
+    found = (rows.select("doc_id", F.explode(F.array_compact(both)).alias("p")).select("doc_id", "p.*")
+             .withColumn("mark", F.array_min("hashes")))
+    return found.select("doc_id", "at", F.size("hashes").alias("lines"), F.xxhash64("hashes").alias("h"), "mark",
+                        (F.col("at") + F.array_position("hashes", F.col("mark")).cast("int") - 1).alias("place"))
 
 
 def _joined(ranges: Column) -> Column:
@@ -83,11 +92,15 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     in the same one. Documents without such a run have no row.
     """
     docs = docs.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    passages = cut_lineage(_passages(docs, least_words))
-    known = cut_lineage(passages.groupBy("h").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("_n"))
+    windows = cut_lineage(_windows(docs, least_words))
+    place = F.xxhash64("doc_id", "place")
+    shared = cut_lineage(windows.groupBy("mark").agg(F.min(place).alias("_a"), F.max(place).alias("_b"))
+                         .filter("_a <> _b").select("mark"))
+    near = cut_lineage(windows.join(narrow(shared), "mark", "left_semi").select("doc_id", "at", "lines", "h"))
+    known = cut_lineage(near.groupBy("h").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("_n"))
                         .filter("_n > 1").select("h", "first"))
     above = F.lag("at").over(Window.partitionBy("doc_id", "h").orderBy("at"))
-    again = passages.join(narrow(known), "h").withColumn("_above", above).filter("doc_id > first or _above is not null")
+    again = near.join(narrow(known), "h").withColumn("_above", above).filter("doc_id > first or _above is not null")
     ranges = F.collect_list(F.struct(F.col("at").alias("from"), (F.col("at") + F.col("lines")).alias("to")))
     return again.groupBy("doc_id").agg(_joined(F.sort_array(ranges)).alias("runs"))
 

@@ -85,6 +85,40 @@ def test_blank_lines_are_no_words(spark):
     assert [r["text"] for r in found.collect()] == [*texts[:4], "New.\nEnd."]
 
 
+def _repeated_by_pairs(texts, least_words):
+    """Lines of each text that lie in an equal run of ``least_words`` with any earlier place, by comparing all places."""
+    lines = [(doc, at, line) for doc, text in enumerate(texts) for at, line in enumerate(text.splitlines())]
+    found = set()
+    for i in range(len(lines)):
+        for j in range(i):
+            run, words = 0, 0
+            while (i + run < len(lines) and lines[i + run][0] == lines[i][0] and lines[j + run][0] == lines[j][0]
+                   and lines[i + run][2] == lines[j + run][2]):
+                words += len(lines[i + run][2].split())
+                run += 1
+            if words >= least_words:
+                found |= {lines[i + k][:2] for k in range(run)}
+    return found
+
+
+def test_repeated_lines_are_those_of_all_pairs_of_places(spark):
+    """Texts cut from a few made-up lines of uneven length, so that runs repeat in many surroundings."""
+    rng = np.random.default_rng(7)
+    stock = [" ".join(f"k{i}x{j}" for j in range(rng.integers(1, 9))) for i in range(12)]
+    story = [stock[i] for i in rng.integers(0, 12, 60)]
+    texts = []
+    for _ in range(40):
+        start = rng.integers(0, 50)
+        chosen = story[start:start + rng.integers(1, 14)] + [stock[i] for i in rng.integers(0, 12, 4)]
+        texts.append("\n".join(chosen))
+    for least in (10, 25):
+        gone = _repeated_by_pairs(texts, least)
+        assert gone
+        found = line_dedup.drop_repeated_lines(_docs(spark, [(t, "en", "s") for t in texts]), least).orderBy("doc_id")
+        expected = [[x for at, x in enumerate(t.splitlines()) if (doc, at) not in gone] for doc, t in enumerate(texts)]
+        assert [r["text"].splitlines() for r in found.collect()] == expected
+
+
 def test_line_dedup_of_nothing(spark):
     assert line_dedup.drop_repeated_lines(_docs(spark, [("x", "en", "s")]).limit(0)).count() == 0
 
