@@ -72,12 +72,13 @@ class LanguageModel:
         return total
 
 
-def fit(labelled: DataFrame, per_language: int = 1000, cells: int = 1 << 22) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = 1000, most_contexts: int = 4096) -> LanguageModel:
     """Learn the context trees from text and lang of ``labelled`` (doc_id, text, lang).
 
     At most ``per_language`` documents of each language are read, chosen by a
-    hash of doc_id. ``cells`` bounds the model: contexts times 256 bytes times
-    languages; the most frequent contexts stay. Rows with a null lang or text
+    hash of doc_id. The ``most_contexts`` most frequent contexts stay, at least
+    half of them of three bytes however many languages there are; the model
+    takes 1 KB for each context and language. Rows with a null lang or text
     teach nothing; without any others the model knows no language.
     """
     labelled = labelled.filter("lang is not null and text is not null")
@@ -103,13 +104,13 @@ def fit(labelled: DataFrame, per_language: int = 1000, cells: int = 1 << 22) ->
         return LanguageModel([], [], np.zeros((0, 0), np.float32))
     lang = np.searchsorted(languages, found["lang"].to_numpy(str))
     context, byte, n = found["gram"].to_numpy() >> 8, found["gram"].to_numpy() & 255, found["n"].to_numpy()
-    room = min(60_000, cells // (256 * len(languages)))
     contexts, below, shorter = [], np.full((1, 256, len(languages)), 1 / 256), np.zeros(1, np.int64)
     levels = []
     for order in range(ORDER + 1):
         own, of = np.unique(context & ((1 << (8 * order)) - 1), return_inverse=True)
         often = np.bincount(of, n)
-        kept = np.sort(np.argsort(-often, kind="stable")[:max(1, room - sum(map(len, levels)))])
+        room = (most_contexts if order == ORDER else most_contexts // 2) - sum(map(len, levels))
+        kept = np.sort(np.argsort(-often, kind="stable")[:max(1, room)])
         new = np.full(len(own), -1)
         new[kept] = np.arange(len(kept))
         use = new[of] >= 0

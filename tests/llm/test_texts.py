@@ -45,6 +45,17 @@ def test_code_length_is_that_of_the_context_tree(spark):
     assert np.allclose(model.code_lengths(pa.array(["b"])), [[3 - np.log2(2 / 6)]])
 
 
+def test_many_languages_keep_long_contexts(spark):
+    """Sixteen made-up languages that write the same letters in different orders."""
+    rng = np.random.default_rng(3)
+    stocks = [["".join(rng.choice(list("aeioulmnrst"), rng.integers(3, 8))) for _ in range(60)] for _ in range(16)]
+    rows = [(" ".join(rng.choice(stocks[i % 16], 60)), f"l{i % 16:02}", "a") for i in range(320)]
+    model = language.fit(_docs(spark, rows[:160]))
+    assert len(model.contexts[2]) > 500
+    found = language.predict(_docs(spark, rows[160:]), model)
+    assert found.filter("lang_pred <> lang").isEmpty()
+
+
 def _passage(name, lines=8, words=8):
     return [" ".join(f"{name}{i}x{j}" for j in range(words)) + ".\n" for i in range(lines)]
 
