@@ -14,11 +14,12 @@ from tokenizers import Tokenizer
 
 BOUNDARY = re.compile(r" (?=\S)")
 #: Distinct words whose ids an encoder keeps; beyond it, those learnt first stay, which are the frequent ones.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 1_000_000
 #: Words whose pieces are plain to see: runs of Latin letters, of digits, of punctuation, and single line breaks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-PLAIN = re.compile(rf"(?:[{LETTERS}]|[0-9]|[.,;:!?]|\n(?=[{LETTERS}0-9.,;:!?]))+")
-PIECES = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+| ?[.,;:!?]+|\n")
+SIGNS = ".,;:!?#$%&*"
+PLAIN = re.compile(rf"(?:[{LETTERS}0-9{SIGNS}]|\n(?=[{LETTERS}0-9{SIGNS}]))+")
+PIECES = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+| ?[{SIGNS}]+|\n")
 
 
 def tokenizer_spec(path: str | None = None) -> str:
@@ -52,7 +53,7 @@ class Encoder:
     """
 
     def __init__(self, spec: str):
-        self.tokenizer = _tokenizer(spec)
+        self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
@@ -128,5 +129,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(spec: str) -> Tokenizer:
-    return Tokenizer.from_str(spec)
+def shared_encoder(spec: str) -> Encoder:
+    """This process's encoder. Spark's Python workers serve many tasks, and each one finds the words learnt before it."""
+    return Encoder(spec)

@@ -29,7 +29,7 @@ def _docs(spark, texts=TEXTS):
 
 def test_encoder_equals_the_tokenizer(plain):
     random = np.random.default_rng(1)
-    texts = ["".join(random.choice(list("ab  \n\t'sé1. \x1c,中Ā"), size=random.integers(0, 15))) for _ in range(2000)]
+    texts = ["".join(random.choice(list("ab  \n\t'sé1. \x1c,中Ā#%"), size=random.integers(0, 15))) for _ in range(2000)]
     encoder = Encoder(tokenizer_spec())
     assert all(encoder.encode(t).tolist() == plain(t) for t in [*TEXTS, *texts])
 
