@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 
 BOUNDARY = re.compile(r" (?=\S)")
 #: Distinct words whose ids an encoder keeps; beyond it, those learnt first stay, which are the frequent ones.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 600_000
+#: Distinct parts of words whose ids are kept, such as punctuation and the words around a line break.
+MEMORY_PIECES = 50_000
 #: Words whose pieces are plain to see: runs of Latin letters, of digits, of punctuation, and single line breaks.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 SIGNS = ".,;:!?#$%&*"
@@ -68,7 +70,6 @@ class Encoder:
     def _forget(self) -> None:
         kept = _Codes()
         kept.update(islice(self.codes.items(), MEMORY_WORDS * 3 // 4))
-        self.pieces = dict(islice(self.pieces.items(), MEMORY_WORDS * 3 // 4))
         self.codes = kept
         del self.ends[len(kept) + 1:]
         del self.ids[self.ends[-1]:]
@@ -76,7 +77,9 @@ class Encoder:
     def _piece(self, piece: str) -> tuple[int, ...]:
         own = self.pieces.get(piece)
         if own is None:
-            own = self.pieces[piece] = tuple([t.id for t in self.merge(piece)])
+            own = tuple([t.id for t in self.merge(piece)])
+            if len(self.pieces) < MEMORY_PIECES:
+                self.pieces[piece] = own
         return own
 
     def _learn(self) -> None:
