@@ -64,3 +64,19 @@ def test_late_commands_are_kept_counted_and_decided(spark, sf0001):
     want = rent_instruments(t.replace(request_log=log)).outcome.drop("item_id")
     found = commands.flush_rental_admission(t, f"{run}/r").select(*want.columns)
     assert set(map(tuple, found.collect())) == set(map(tuple, want.collect()))
+
+
+def _as_folder(spark, exported, table) -> str:
+    """The table as a folder of part files, beside another table."""
+    source = tempfile.mkdtemp(prefix="lessonlake-parts-")
+    for name in (table, "sibling"):
+        spark.read.parquet(f"{exported}/{name}.parquet").repartition(3).write.parquet(f"{source}/{name}.parquet")
+    return source
+
+
+def test_rental_admission_reads_a_folder_of_part_files(spark, sf0001):
+    source, run, t = _as_folder(spark, sf0001, "request_log"), tempfile.mkdtemp(prefix="lessonlake-run-"), School.load(spark, sf0001)
+    commands.start_rental_admission(t, source, f"{run}/r", f"{run}/cp").awaitTermination()
+    found = commands.flush_rental_admission(t, f"{run}/r").select("seq").collect()
+    want = t.request_log.where(F.col("action") == "rent_instrument").select("seq").distinct().collect()
+    assert want and sorted(found) == sorted(want)
