@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lessonlake.operators.rentals import rent_instruments
+from lessonlake.plans.jobs import stream_request_counts_job
 from lessonlake.sources.tables import School
 from lessonlake.streaming import commands
 
@@ -80,3 +81,8 @@ def test_rental_admission_reads_a_folder_of_part_files(spark, sf0001):
     found = commands.flush_rental_admission(t, f"{run}/r").select("seq").collect()
     want = t.request_log.where(F.col("action") == "rent_instrument").select("seq").distinct().collect()
     assert want and sorted(found) == sorted(want)
+
+
+def test_request_counts_read_a_folder_of_part_files(spark, sf0001):
+    found = stream_request_counts_job(spark, _as_folder(spark, sf0001, "request_log"))
+    assert found.agg(F.sum("commands")).first()[0] == School.load(spark, sf0001).request_log.select("seq").distinct().count()
