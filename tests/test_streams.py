@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lessonlake.operators.rentals import rent_instruments
-from lessonlake.plans.jobs import stream_request_counts_job
+from lessonlake.plans.jobs import stream_request_counts_job, stream_session_bookings_job
 from lessonlake.sources.tables import School
 from lessonlake.streaming import commands
 
@@ -86,3 +86,8 @@ def test_rental_admission_reads_a_folder_of_part_files(spark, sf0001):
 def test_request_counts_read_a_folder_of_part_files(spark, sf0001):
     found = stream_request_counts_job(spark, _as_folder(spark, sf0001, "request_log"))
     assert found.agg(F.sum("commands")).first()[0] == School.load(spark, sf0001).request_log.select("seq").distinct().count()
+
+
+def test_session_bookings_read_a_folder_of_part_files(spark, sf0001):
+    found = stream_session_bookings_job(spark, _as_folder(spark, sf0001, "student_booking"))
+    assert found.agg(F.sum("booking_rows")).first()[0] == School.load(spark, sf0001).student_booking.count()
