@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from lessonlake.functions.intervals import overlapping_pairs_within
 from lessonlake.operators import integrity
+from lessonlake.plans import stored
 from lessonlake.sources.tables import SCHEMAS, School
 
 DAY = dt.datetime(2025, 3, 3)
@@ -33,3 +36,10 @@ def test_overlapping_pairs_equal_all_pairs_compared(spark):
     for hours in (1, 2, 24):
         assert sorted(map(tuple, overlapping_pairs_within(rows, "k", "id", "start_time", "end_time", hours).collect())) == want
     assert sorted(map(tuple, integrity.student_overlaps(t).collect())) == want
+
+
+def test_stored_violations_keep_only_the_ends_of_similar_keys(spark):
+    path = tempfile.mkdtemp(prefix="lessonlake-violations-") + "/violations"
+    rows = stored.write_violations(_school(spark, 1500), path).count()
+    assert rows > 50_000
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 2.5 * rows
