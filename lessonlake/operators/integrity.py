@@ -16,7 +16,7 @@ from ..functions.expressions import add_months_keep_time, rtrim_blanks
 from ..functions.intervals import hour_bucket, overlapping_pairs_within
 from ..sources.storage import cut_lineage
 from ..sources.tables import School
-from .common import dimension, settings_row
+from .common import deal_by_key, dimension, settings_row
 from .pricing import unpriced_sessions
 
 VIOLATION_COLUMNS = ["table", "rule", "key", "occurrences"]
@@ -275,7 +275,7 @@ def over_limit_students(t: School) -> DataFrame:
 
 
 def _distinct_students_per_session(t: School) -> DataFrame:
-    return (t.student_booking.select("session_id", "student_id").distinct()
+    return (deal_by_key(t.student_booking.select("session_id", "student_id"), "session_id").distinct()
             .groupBy("session_id").agg(F.count(F.lit(1)).alias("students")))
 
 
@@ -293,8 +293,7 @@ def session_capacity_violations(t: School) -> DataFrame:
     """Group and ensemble detail rows whose distinct booked students fall below the minimum or exceed the maximum."""
     d = t.lesson_detail.where(_kind_is("group", "ensemble") & F.col("min_nr_of_students").isNotNull()
                               & F.col("max_nr_of_students").isNotNull())
-    b = t.student_booking.join(d.select("session_id"), "session_id", "left_semi")
-    c = b.select("session_id", "student_id").distinct().groupBy("session_id").agg(F.count(F.lit(1)).alias("booked"))
+    c = _distinct_students_per_session(t).withColumnRenamed("students", "booked")
     x = d.join(c, "session_id", "left").withColumn("booked", F.coalesce("booked", F.lit(0)).cast("long"))
     v = F.explode(F.array(F.when(F.col("booked") < F.col("min_nr_of_students"), F.lit("below_min")),
                           F.when(F.col("booked") > F.col("max_nr_of_students"), F.lit("over_max"))))

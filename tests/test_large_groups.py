@@ -43,3 +43,8 @@ def test_stored_violations_keep_only_the_ends_of_similar_keys(spark):
     rows = stored.write_violations(_school(spark, 1500), path).count()
     assert rows > 50_000
     assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 2.5 * rows
+
+
+def test_session_counts_are_dealt_to_all_tasks(spark):
+    counts = integrity._distinct_students_per_session(_school(spark, 100))
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
