@@ -283,10 +283,7 @@ def crowded_individual_lessons(t: School) -> DataFrame:
     """Individual sessions booked by more than one distinct student."""
     ct = dimension(t, "course_type", "course_type_id", "_n").where(F.col("_n") == "individual").select("course_type_id")
     s = t.lesson_session.join(ct, "course_type_id", "left_semi").select(F.col("id").alias("session_id"))
-    b = t.student_booking.join(s, "session_id", "left_semi")
-    c = b.select("session_id", "student_id").distinct().groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("students"))
-    return c.where(F.col("students") > 1)
+    return _distinct_students_per_session(t).where(F.col("students") > 1).join(s, "session_id", "left_semi")
 
 
 def session_capacity_violations(t: School) -> DataFrame:
