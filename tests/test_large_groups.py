@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lessonlake.functions.intervals import overlapping_pairs_within
-from lessonlake.operators import integrity
+from lessonlake.operators import integrity, pricing
 from lessonlake.plans import stored
 from lessonlake.sources.tables import SCHEMAS, School
 
@@ -48,3 +48,18 @@ def test_stored_violations_keep_only_the_ends_of_similar_keys(spark):
 def test_session_counts_are_dealt_to_all_tasks(spark):
     counts = integrity._distinct_students_per_session(_school(spark, 100))
     assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_bookings_of_one_student_are_priced_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pricing, "BOOKINGS_PER_TASK", 10)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = pricing.priced_bookings(_school(spark, 200)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.session_id for r in rows) == list(range(200)) and {r.student_email for r in rows} == {"a@b"}
+    assert len({r.task for r in rows}) > 2
