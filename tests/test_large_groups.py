@@ -63,3 +63,13 @@ def test_bookings_of_one_student_are_priced_by_several_tasks(spark, monkeypatch)
             spark.conf.set(k, v)
     assert sorted(r.session_id for r in rows) == list(range(200)) and {r.student_email for r in rows} == {"a@b"}
     assert len({r.task for r in rows}) > 2
+
+
+def test_history_of_a_busy_account_is_appended_whole_and_once(spark, monkeypatch):
+    monkeypatch.setattr(pricing, "BOOKINGS_PER_TASK", 10)
+    t, path = _school(spark, 200), tempfile.mkdtemp(prefix="lessonlake-history-") + "/history"
+    noon = DAY + dt.timedelta(hours=12)
+    for start, end in ((None, noon), (noon, DAY + dt.timedelta(days=1)), (noon, DAY + dt.timedelta(days=1))):
+        stored.append_price_history(t, start, end, path)
+    rows = spark.read.parquet(path).collect()
+    assert sorted(r.session_id for r in rows) == list(range(200)) and len({r.id for r in rows}) == 200
