@@ -33,7 +33,7 @@ def nightly_refresh(t: School, as_of, root: str) -> DataFrame:
         ("lesson_summary", lambda: stored.store_lesson_summary(t, as_of, f"{root}/lesson_summary")),
         ("price_history", lambda: _history(t, as_of, f"{root}/price_history")),
         ("ensemble_seats", lambda: stored.store_ensemble_seats(t, as_of, f"{root}/ensemble_seats")),
-        ("violations", lambda: stored.write_violations(t, f"{root}/violations")),
+        ("violations", lambda: stored.store_audit(t, f"{root}/violations")),
     ]
     outcome = []
     for name, run in steps:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.functions.intervals import overlapping_pairs_within
 from lessonlake.operators import integrity, pricing
-from lessonlake.plans import stored
+from lessonlake.plans import nightly, stored
 from lessonlake.sources.tables import SCHEMAS, School
 
 DAY = dt.datetime(2025, 3, 3)
@@ -45,6 +45,23 @@ def test_stored_violations_keep_only_the_ends_of_similar_keys(spark):
     assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 2.5 * rows
 
 
+def test_nightly_violations_are_whole_and_grow_with_times_instead_of_pairs(spark):
+    """Eight sessions at each time make over 64 times the pairs of one, but no more pairs of times."""
+    pairs = []
+    for copies in (1, 8):
+        t, root = _school(spark, 60), tempfile.mkdtemp(prefix="lessonlake-nightly-")
+        copy = F.explode(F.sequence(F.lit(0), F.lit(100 * copies - 100), F.lit(100)))
+        t = t.replace(lesson_session=t.lesson_session.withColumn("copy", copy).withColumn("instructor_id", F.col("id") % 3)
+                      .withColumn("id", F.col("id") + F.col("copy")).drop("copy"),
+                      student_booking=t.student_booking.withColumn("copy", copy)
+                      .withColumn("session_id", F.col("session_id") + F.col("copy")).drop("copy"))
+        nightly.nightly_refresh(t, DAY, root)
+        found, want = stored.read_audit(spark, f"{root}/violations"), integrity.audit_rules(t)
+        assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+        pairs.append((want.count(), spark.read.parquet(f"{root}/violations/student_overlaps").count()))
+    assert pairs[1][0] > 50 * pairs[0][0] and pairs[1][1] == pairs[0][1] > 0
+
+
 def test_session_counts_are_dealt_to_all_tasks(spark):
     counts = integrity._distinct_students_per_session(_school(spark, 100))
     assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
