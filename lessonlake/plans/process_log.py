@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, rentals, scheduling
 from ..operators.common import requests
-from ..sources.storage import cut_lineage
+from ..sources.storage import cut_lineage, small_broadcasts
 from ..sources.tables import SCHEMAS, School
 
 STEPS = [
@@ -68,6 +68,12 @@ def process_request_log(t: School, out_dir: str) -> DataFrame:
     table the step read, so no step rewrites a whole table; each changed
     table is written once, at the end.
     """
+    with small_broadcasts(t.spark):
+        _apply_all(t, out_dir)
+    return t.spark.read.parquet(f"{out_dir}/outcomes")
+
+
+def _apply_all(t: School, out_dir: str) -> None:
     log = cut_lineage(requests(t))
     current = t.replace(request_log=log)
     outcomes = []
@@ -95,4 +101,3 @@ def process_request_log(t: School, out_dir: str) -> DataFrame:
             .select("seq", "action", F.lit("rejected").alias("status"), F.lit("unsupported").alias("reason")))
     result = decided.unionByName(rest)
     result.write.mode("error").parquet(f"{out_dir}/outcomes")
-    return t.spark.read.parquet(f"{out_dir}/outcomes")

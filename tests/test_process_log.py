@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import tempfile
 
+import pytest
+
 from lessonlake.plans import process_log
 from lessonlake.sources.tables import SCHEMAS, School
 
@@ -146,3 +148,22 @@ def test_skills_and_registrations_follow_call_order(spark):
            new | {"seq": 5, "action": "add_instructor"}, new | {"seq": 6, "action": "add_student"}]
     assert _run(spark, [teacher], log) == {1: "no_instructor", 2: "accepted", 3: "accepted", 4: "accepted", 5: "accepted",
                                            6: "duplicate_pin"}
+
+
+def test_joins_of_the_log_run_send_only_small_tables_through_the_driver(spark, monkeypatch):
+    """Two tables of 1.6 MB are joined by a broadcast before and after the run, but not within."""
+    class Seen(Exception):
+        pass
+
+    def broadcast() -> bool:
+        joined = spark.range(200_000).join(spark.range(200_000), "id")
+        return "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+    def job(t):
+        raise Seen(broadcast())
+
+    monkeypatch.setattr(process_log, "STEPS", [("add_stock", job)])
+    assert broadcast()
+    with pytest.raises(Seen) as seen:
+        process_log.process_request_log(School(spark), "unused")
+    assert seen.value.args == (False,) and broadcast()
