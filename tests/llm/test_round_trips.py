@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +44,33 @@ def test_encoder_forgets_only_what_it_can_learn_again(plain, monkeypatch):
         assert encoder.encode(text).tolist() == plain(text)
 
 
+def test_encoder_takes_texts_together(plain):
+    encoder = Encoder(tokenizer_spec())
+    assert encoder.encode_all(pa.array([], pa.string())) == []
+    # Made-up texts: blanks before words, line breaks, other scripts, punctuation and quotes.
+    texts = pa.array([*TEXTS, " \nab", "  x", "\nab\ncd", "it's (a) \"b\"-c/d_e", "x\u00a0 y \u3000z", "\x00 \ud7ff é\u0301"])
+    for part in (texts, texts.slice(3), texts.slice(5, 4)):
+        assert [ids.tolist() for ids in encoder.encode_all(part)] == [plain(t) for t in part.to_pylist()]
+
+
+def test_encoder_asks_for_each_part_of_words_once():
+    encoder, asked = Encoder(tokenizer_spec()), []
+    merge = encoder.merge
+    encoder.merge = lambda part: asked.append(part) or merge(part)
+    encoder.encode("a zither. zither, zither\nzither! zither")
+    assert asked.count("Ġzither") == 1
+
+
+def test_encoder_keeps_words_in_little_memory():
+    encoder, before = Encoder(tokenizer_spec()), pa.total_allocated_bytes()
+    words = " ".join(f"w{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(100_000))
+    tracemalloc.start()
+    encoder.encode(words)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 60 * 100_000
+
+
 def test_token_files(spark, plain):
     found = token_files.read_token_files(token_files.write_token_files(_docs(spark).repartition(3))).orderBy("doc_id").collect()
     ids = [[*plain(t), 2] for t in TEXTS]
