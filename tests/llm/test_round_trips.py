@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import io
 import os
@@ -71,6 +72,16 @@ def test_encoder_keeps_words_in_little_memory():
     assert held < 60 * 100_000
 
 
+def test_workers_let_go_of_the_encoder(spark):
+    def encoders(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "Encoder" for x in gc.get_objects())]})
+
+    packing.pack(_docs(spark).repartition(4)).collect()
+    assert {r["n"] for r in spark.range(0, 40, 1, 4).mapInArrow(encoders, "n long").collect()} == {0}
+
+
 def test_token_files(spark, plain):
     found = token_files.read_token_files(token_files.write_token_files(_docs(spark).repartition(3))).orderBy("doc_id").collect()
     ids = [[*plain(t), 2] for t in TEXTS]
