@@ -91,3 +91,14 @@ def test_request_counts_read_a_folder_of_part_files(spark, sf0001):
 def test_session_bookings_read_a_folder_of_part_files(spark, sf0001):
     found = stream_session_bookings_job(spark, _as_folder(spark, sf0001, "student_booking"))
     assert found.agg(F.sum("booking_rows")).first()[0] == School.load(spark, sf0001).student_booking.count()
+
+
+def test_state_of_streams_is_held_on_disk(spark, sf0001):
+    run, setting = tempfile.mkdtemp(prefix="lessonlake-state-"), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    for start, name in ((commands.start_session_bookings, "b"), (commands.start_request_dedup, "d")):
+        query = start(spark, sf0001, f"{run}/{name}", f"{run}/{name}cp")
+        query.awaitTermination()
+        states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+        assert states and all(any(m.startswith("rocksdb") for m in state["customMetrics"]) for state in states)
+    assert spark.conf.get(setting, None) == before
