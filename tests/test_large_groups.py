@@ -90,3 +90,15 @@ def test_history_of_a_busy_account_is_appended_whole_and_once(spark, monkeypatch
         stored.append_price_history(t, start, end, path)
     rows = spark.read.parquet(path).collect()
     assert sorted(r.session_id for r in rows) == list(range(200)) and len({r.id for r in rows}) == 200
+
+
+def test_priced_bookings_are_sorted_by_all_tasks(spark):
+    """Adaptive execution does not merge the parts in which bookings meet their student's details."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "-1")
+        tasks = pricing.priced_bookings(_school(spark, 200)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
