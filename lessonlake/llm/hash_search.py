Look up one set per substring when searching neighbours (op10_nearest)

Symptom: the neighbour search took 1246 CPU seconds per input GB, most of it in Python (995).
Evidence: the search stage took 23 of the task seconds; nine tenths of its time went into joining, for each query, up to 93 bit sets of each of 32 substrings.
Fix: the index holds for each value of a substring all members near enough to it, so a query looks up 32 sets; codes are compared in 64-bit words instead of bytes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 250 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 7456 -> 2370 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 361 -> 99 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 249 -> 228 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -22,7 +22,6 @@ from lessonlake.llm.vector_blocks import best_of, meet, pack_blocks, ranked, unp
 from lessonlake.sources.storage import cut_lineage
 
 VALUES = np.arange(256, dtype=np.uint8)
-DISTANCE = np.bitwise_count(VALUES[:, None] ^ VALUES)
 
 
 @dataclass
@@ -72,25 +71,40 @@ def learn_codes(sample: np.ndarray, longest: float, bits: int = 256, k: int = 20
     return codes
 
 
+def words(codes: np.ndarray) -> np.ndarray:
+    """Codes as columns of 64-bit words, the last one filled up with zeros: fewer parts to compare than bytes."""
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64).T)
+
+
 class Index:
-    """Members of a block by the value of each substring of their codes, as bit sets."""
+    """Members of a block by each value that a substring of a query's code may have, as bit sets.
+
+    The set of a value holds all members whose own substring is near enough to
+    it, so a query looks up one set for each of its substrings.
+    """
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.members = [np.packbits(own == VALUES[:, None], axis=1) for own in codes.T]
+        self.substrings, self.words = codes.T, words(codes)
+        self.reach, self.members = -1, []
+
+    def _gather(self, reach: int) -> None:
+        """Make the sets for substrings that differ in at most ``reach`` bits."""
+        self.reach = reach
+        self.members = [np.packbits(np.bitwise_count(own ^ VALUES[:, None]) <= reach, axis=1) for own in self.substrings]
 
     def within(self, query: np.ndarray, radius: int, least: int) -> np.ndarray:
         """All members within the radius of a query's code, or the ``least`` nearest if those are more."""
-        reach, found = radius // len(self.members), 0
-        for own, members in zip(query, self.members, strict=True):
-            found = found | np.bitwise_or.reduce(members[DISTANCE[own] <= reach], axis=0)
-        place = np.flatnonzero(np.unpackbits(found, count=len(self.codes)))
-        far = np.bitwise_count(self.codes[place] ^ query).sum(1, dtype=np.int32)
+        if self.reach != radius // len(self.substrings):
+            self._gather(radius // len(self.substrings))
+        size, asked = self.words.shape[1], words(query[None])
+        found = np.bitwise_or.reduce([members[value] for value, members in zip(query, self.members, strict=True)])
+        place = np.flatnonzero(np.unpackbits(found, count=size))
+        far = np.bitwise_count(self.words.take(place, axis=1) ^ asked).sum(0, dtype=np.int32)
         near = place[far <= radius]
-        if len(near) >= min(least, len(self.codes)):
+        if len(near) >= min(least, size):
             return near
-        far = np.bitwise_count(self.codes ^ query).sum(1, dtype=np.int32)
-        return np.flatnonzero(far <= np.partition(far, min(least, len(far)) - 1)[min(least, len(far)) - 1])
+        far = np.bitwise_count(self.words ^ asked).sum(0, dtype=np.int32)
+        return np.flatnonzero(far <= np.partition(far, min(least, size) - 1)[min(least, size) - 1])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_rows: int = 4000, bits: int = 256) -> DataFrame:

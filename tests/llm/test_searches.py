@@ -83,3 +83,23 @@ def test_index_retrieves_every_code_within_the_radius():
     for query in codes[:40]:
         far = np.bitwise_count(codes ^ query).sum(1)
         assert index.within(query, 11, 1).tolist() == np.flatnonzero(far <= 11).tolist()
+
+
+def test_index_looks_up_one_set_for_each_substring():
+    codes = np.random.default_rng(10).integers(0, 256, (300, 12), dtype=np.uint8)
+    index = hash_search.Index(codes)
+    for radius in (30, 5):
+        index.within(codes[0], radius, 1)
+        for own, members in zip(codes.T, index.members, strict=True):
+            for value in (0, 77, 255):
+                near = np.bitwise_count(own ^ np.uint8(value)) <= radius // 12
+                assert np.unpackbits(members[value], count=300).astype(bool).tolist() == near.tolist()
+
+
+def test_index_gives_the_nearest_codes_if_few_are_within_the_radius():
+    codes = np.random.default_rng(11).integers(0, 256, (300, 12), dtype=np.uint8)
+    codes[40:44] = codes[0]
+    for own, least in ((codes, 9), (codes[:5], 9), (codes[:1], 1)):
+        far = np.bitwise_count(own ^ codes[0]).sum(1)
+        bound = np.sort(far)[min(least, len(own)) - 1]
+        assert hash_search.Index(own).within(codes[0], 2, least).tolist() == np.flatnonzero(far <= bound).tolist()
