@@ -8,6 +8,7 @@ import re
 import pytest
 
 from lessonlake.llm import components, ngram_join
+from lessonlake.sources.storage import cut_lineage
 
 SCHEMA = "doc_id long, text string, lang string, head string, n long"
 
@@ -54,6 +55,21 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     assert sorted(map(tuple, found)) == _groups(texts, width, percent)
 
 
+def test_few_common_leading_columns_rule_out_a_pair(spark):
+    texts = [t for t in _texts(7) if t and t.split()][:90]
+    # Row 0 comes twice, as repeated rows of a table do.
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0])], "doc_id long, text string")
+    rows = cut_lineage(ngram_join._incidence(docs, 3, 90))
+    sets = [_shingles(t, 3) for t in texts]
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if 10 * min(len(a), len(b)) >= 9 * max(len(a), len(b))]
+    left = [tuple(r) for r in ngram_join._promising(spark.createDataFrame(pairs, "a long, b long"), rows, 90).collect()]
+    similar = {(i, j) for i, j in pairs if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j])}
+    assert len(left) == len(set(left)) < len(pairs)
+    assert similar and similar <= set(left)
+    assert all(sets[i] & sets[j] for i, j in left)
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
