Count references together with the ids that they may name (check_foreign_keys)

Symptom: the check took 257 CPU seconds per GB and shuffled 65 MB over 0.09 GB, 5 MB over 0.01 GB.
Evidence: references were shuffled by rule and value to be counted, then again by target and value and sorted to be joined with the ids, which had a shuffle of their own; every row carried three texts.
Fix: references and ids are counted in one aggregation per target and value, with a number for the rule; values that are no id are the missing ones, without a join.
Effect: at 1 GB of input CPU 585 -> 390 s, shuffle 0.65 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 2333 -> 1490 s, shuffle 4.28 -> 2.97 GB, spill 1.40 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 1242 -> 604 MB; with hot keys, at 1 GB of input CPU 592 -> 395 s, shuffle 0.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -145,36 +145,36 @@ def _fk_targets(t: School) -> DataFrame:
         t.rentable_instrument.select(F.lit("rentable_instrument.id").alias("target"), F.col("id").alias("v")),
         t.dimension_entry.select(F.col("kind").alias("target"), F.col("id").alias("v")),
     ]
-    return _union(parts).distinct()
+    return _union(parts)
 
 
 def check_foreign_keys(t: School) -> DataFrame:
     """References to no row of the target table or dimension kind; NULL references pass.
 
-    Each referring table is scanned once, references are counted per
-    (rule, value) in one aggregation, and one anti join against the tagged
-    target ids finds the missing ones.
+    The references of a table are read in one scan. They meet the ids that
+    they may name in one aggregation per (target, value), which counts the
+    references of each rule: values that are no id of their target are missing.
     """
-    by_table: dict[str, list[tuple[str, str]]] = {}
+    parts = [_fk_targets(t).withColumn("rule", F.lit(None).cast("int"))]
+    by_table: dict[str, list[F.Column]] = {}
+    by_target: dict[str, list[tuple[str, str]]] = {}  # A rule's number is its place below its target.
     for table, col, target in FOREIGN_KEYS:
-        by_table.setdefault(table, []).append((col, target))
-    parts = []
-    for table, refs in by_table.items():
-        df = t.table(table)
-        arrays = [c for c, _ in refs if c.endswith("[]")]
-        plain = [(c, tg) for c, tg in refs if not c.endswith("[]")]
-        if plain:
-            e = F.explode(F.array(*[F.struct(F.lit(f"{c}->{tg}").alias("rule"), F.lit(tg).alias("target"),
-                                             F.col(c).alias("v")) for c, tg in plain]))
-            parts.append(df.select(F.lit(table).alias("table"), e.alias("_e")).select("table", "_e.*"))
-        for c in arrays:
-            tg = dict(refs)[c]
-            parts.append(df.select(F.lit(table).alias("table"), F.lit(f"{c[:-2]}->{tg}").alias("rule"),
-                                   F.lit(tg).alias("target"), F.explode(c[:-2]).alias("v")))
-    counted = (_union(parts).where(F.col("v").isNotNull()).groupBy("table", "rule", "target", "v")
-               .agg(F.count(F.lit(1)).alias("occurrences")))
-    missing = counted.join(_fk_targets(t), ["target", "v"], "left_anti")
-    return missing.select("table", "rule", F.col("v").cast("string").alias("key"), "occurrences")
+        name, rules = col.removesuffix("[]"), by_target.setdefault(target, [])
+        tags = F.lit(target).alias("target"), F.lit(len(rules)).alias("rule")
+        if col.endswith("[]"):
+            parts.append(t.table(table).select(F.explode(name).alias("v"), *tags))
+        else:
+            by_table.setdefault(table, []).append(F.struct(F.col(name).alias("v"), *tags))
+        rules.append((table, f"{name}->{target}"))
+    parts += [t.table(table).select(F.inline(F.array(*references))) for table, references in by_table.items()]
+    counts = [F.count_if(F.col("rule") == n).alias(f"_{n}") for n in range(max(map(len, by_target.values())))]
+    missing = (_union(parts).where(F.col("v").isNotNull()).groupBy("target", "v")
+               .agg(F.count_if(F.col("rule").isNull()).alias("_ids"), *counts).where(F.col("_ids") == 0))
+    found = [F.when(F.col("target") == target, F.struct(
+                 F.lit(table).alias("table"), F.lit(rule).alias("rule"), F.col("v").cast("string").alias("key"),
+                 F.col(f"_{n}").alias("occurrences")))
+             for target, rules in by_target.items() for n, (table, rule) in enumerate(rules)]
+    return missing.select(F.inline(F.array(*found))).where(F.col("occurrences") > 0)
 
 
 def check_sibling_order(t: School) -> DataFrame:

@@ -173,6 +173,25 @@ def test_sibling_histograms_zero_rows(spark):
     assert [tuple(r) for r in integrity.repair_siblings(t).collect()] == [(1, 2)]
 
 
+def test_missing_references_are_counted_by_rule(spark):
+    person = [{"id": 1, "student_id": 5, "instrument_ids": [101, 1, None, 1]}, {"id": 1, "student_id": 5},
+              {"id": 2, "instructor_id": 7, "instrument_ids": []}]
+    rentals = [{"id": 1, "student_id": 7, "rentable_instrument_id": 5}, {"id": 1, "student_id": 7}, {"id": 2, "student_id": 5}]
+    t = School(spark, dimension_entry=frame(spark, "dimension_entry", [*DIMS, {"kind": None, "id": 9}, {"kind": "brand"}]),
+               person=frame(spark, "person", person), rentals=frame(spark, "rentals", rentals),
+               sibling=frame(spark, "sibling", [{"sibling_1": 5, "sibling_2": 7}, {"sibling_1": 7}, {}]),
+               price_list=frame(spark, "price_list", [{"course_type_id": 101, "instrument_id": 101}]))
+    found = integrity.check_foreign_keys(t)
+    assert found.columns == integrity.VIOLATION_COLUMNS
+    assert sorted(map(tuple, found.collect())) == [
+        ("person", "instrument_ids->instrument", "1", 2),
+        ("price_list", "course_type_id->course_type", "101", 1),
+        ("rentals", "rentable_instrument_id->rentable_instrument.id", "5", 1),
+        ("rentals", "student_id->person.student_id", "7", 2),
+        ("sibling", "sibling_1->person.student_id", "7", 1),
+        ("sibling", "sibling_2->person.student_id", "7", 1)]
+
+
 def test_lessons_for_year_golden(spark):
     # Past sessions of 2023 as (individual, group, ensemble) per month, plus one in 2022 and one after as_of.
     counts = {1: (1, 2, 0), 2: (2, 3, 0), 3: (2, 1, 0), 4: (5, 0, 2), 5: (1, 0, 1), 9: (1, 0, 1), 10: (2, 0, 0),

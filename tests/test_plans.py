@@ -32,3 +32,8 @@ def test_time_range_reaches_the_scan(spark, sf0001):
 def test_pricing_is_not_shuffled_on_course_type(spark, sf0001):
     plan = _plan(jobs.price_lessons_job(spark, sf0001))
     assert "BroadcastHashJoin [course_type_id" in plan
+
+
+def test_references_are_checked_in_one_shuffle(spark, sf0001):
+    plan = _plan(jobs.check_foreign_keys_job(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
